@@ -571,12 +571,13 @@ def kpi_item_count_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the jobs above return; the tests compare each job with its statement.
 
-_FACTS_SQL = """
+_FACTS_FROM_SQL = """
     SELECT CAST(actual_rcpt_ship_date AS DATE) AS report_date, source_system_code, facility_id,
            COALESCE(customer_id, '-') AS customer_id, *
            EXCLUDE (report_date, source_system_code, facility_id, customer_id)
-    FROM inventory_consolidated
+    FROM {facts}
     WHERE kpi_exclude_flag IS NULL AND actual_rcpt_ship_date IS NOT NULL"""
+_FACTS_SQL = _FACTS_FROM_SQL.format(facts="inventory_consolidated")
 
 INVENTORY_KPIS_SQL = f"""
 WITH f AS ({_FACTS_SQL} AND ref_type = 'STORAGE')
@@ -637,9 +638,9 @@ SELECT report_date, source_system_code, facility_id, customer_id,
 FROM f GROUP BY ALL
 """
 
-DAILY_KPIS_SQL = f"""
+DAILY_KPIS_FROM_SQL = """
 WITH f AS (SELECT *, COALESCE(receipt_pallet_count_calc, 0) + COALESCE(mixed_pallet_count_calc, 0) AS p
-           FROM ({_FACTS_SQL} AND ref_type IN ('STORAGE', 'ORDER', 'RECEIPT'))),
+           FROM ({facts_sql} AND ref_type IN ('STORAGE', 'ORDER', 'RECEIPT'))),
 g AS (
 SELECT report_date, source_system_code, facility_id,
        CASE WHEN GROUPING(customer_id) = 1 THEN '-' ELSE customer_id END AS customer_id,
@@ -675,6 +676,14 @@ LEFT JOIN cap ON cap.source_system_code = g.source_system_code AND cap.facility_
 WHERE g.is_total OR c.customer_id IS NOT NULL
 """
 
+
+def daily_kpis_sql(facts: str = "inventory_consolidated") -> str:
+    """Reference SQL of ``kpi_daily`` over the fact relation ``facts``."""
+    return DAILY_KPIS_FROM_SQL.replace("{facts_sql}", _FACTS_FROM_SQL.format(facts=facts))
+
+
+DAILY_KPIS_SQL = daily_kpis_sql()
+
 PALLET_OCCUPANCY_SQL = """
 SELECT source_system_code, facility_id,
        CASE WHEN storage_type IS NULL THEN 'N/A' WHEN storage_type = 'C' THEN 'COOLER'

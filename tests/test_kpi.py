@@ -32,3 +32,48 @@ def test_kpi_matches_sql(spark, sf_dir, duck, job, sql):
 def test_kpi_matches_sql_on_dirty_rows(spark, odd_dir, duck_odd, job, sql):
     df = job(spark, odd_dir)
     assert check_against_sql(df, duck_odd, sql) == []
+
+
+def test_incremental_upsert_matches_sql(spark, sf_dir, duck):
+    from frostline.plans import kpi_tables
+
+    df = kpi_tables.kpi_incremental_upsert_job(spark, sf_dir)
+    assert check_against_sql(df, duck, kpi_tables.KPI_INCREMENTAL_UPSERT_SQL) == []
+
+
+def test_daily_run_matches_sql(spark, sf_dir, duck):
+    from frostline.plans import kpi_tables
+
+    df = kpi_tables.kpi_daily_run_job(spark, sf_dir)
+    assert check_against_sql(df, duck, kpi_tables.KPI_DAILY_RUN_SQL) == []
+
+
+def test_duplicate_source_key_fails(spark):
+    import datetime as dt
+
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from frostline.operators.mutations import merge_upsert
+
+    target = spark.createDataFrame([(1, "a", None, None)], "k int, v string, create_date timestamp_ntz, "
+                                                           "last_update_date timestamp_ntz")
+    source = spark.createDataFrame([(2, "b"), (2, "c")], "k int, v string")
+    with pytest.raises(PySparkException):
+        merge_upsert(target, source, ["k"], dt.datetime(2026, 1, 1)).collect()
+
+
+def test_upsert_keeps_creation_and_writes_nulls(spark):
+    import datetime as dt
+
+    from frostline.operators.mutations import merge_upsert
+
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    target = spark.createDataFrame([(1, "a", t0, t0), (None, "n", t0, t0), (3, "keep", t0, t0)],
+                                   "k int, v string, create_date timestamp_ntz, last_update_date timestamp_ntz")
+    source = spark.createDataFrame([(1, None), (None, "n2"), (4, "new")], "k int, v string")
+    rows = {r.k: r for r in merge_upsert(target, source, ["k"], t1).collect()}
+    assert rows[1].v is None and rows[1].create_date == t0 and rows[1].last_update_date == t1
+    assert rows[None].v == "n2" and rows[None].create_date == t0
+    assert rows[3].v == "keep" and rows[3].last_update_date == t0
+    assert rows[4].create_date == t1 and rows[4].last_update_date == t1
