@@ -56,19 +56,23 @@ def file_type_of(raw: Column) -> Column:
     return F.coalesce(F.try_element_at(aliases, raw), F.lit(UNKNOWN))
 
 
-def landing_manifest(files: DataFrame) -> DataFrame:
-    """Per file: system, facility, raw type and document type from the path, base name, gzip flag."""
+def manifest_columns() -> list[Column]:
+    """System, facility, raw type, document type, base name and gzip flag, all from ``path``."""
     seg = F.split(F.col("path"), "/")
     raw = F.get(seg, 5)
-    return files.select(
-        "path",
+    return [
         F.get(seg, 1).alias("source_system_code"),
         F.get(seg, 2).alias("facility_id"),
         raw.alias("raw_type"),
         file_type_of(raw).alias("file_type"),
         F.substring_index(F.element_at(seg, -1), ".", 1).alias("name"),
         F.col("path").contains(".gz").alias("is_gzip"),
-    )
+    ]
+
+
+def landing_manifest(files: DataFrame) -> DataFrame:
+    """Per file: system, facility, raw type and document type from the path, base name, gzip flag."""
+    return files.select("path", *manifest_columns())
 
 
 def select_file_batch(files: DataFrame, n: int = BATCH_FILES, k: int = BATCH_SNAPSHOTS) -> DataFrame:
@@ -87,8 +91,7 @@ def select_file_batch(files: DataFrame, n: int = BATCH_FILES, k: int = BATCH_SNA
 
 def feed_health(files: DataFrame) -> DataFrame:
     """Per calendar day between the first and last file: expected-type files, missing types, status."""
-    typed = landing_manifest(files.select("path", "modification_time")).join(
-        files.select("path", F.to_date("modification_time").alias("day")), "path")
+    typed = files.select("path", F.to_date("modification_time").alias("day"), *manifest_columns())
     expected = typed.where(F.col("file_type").isin(EXPECTED_TYPES))
     per_day = expected.groupBy("day").agg(F.count(F.lit(1)).alias("n_files"),
                                           F.count_distinct("file_type").alias("n_types"))
@@ -129,38 +132,46 @@ def file_encoding_detect(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_encodings, ENCODING_SCHEMA)
 
 
-PARSE_SCHEMA = ("path string, status string, error string, header_json string, records array<string>, "
-                "doc_bytes bigint")
+_PASS_THROUGH = ["path", "modification_time", "source_system_code", "facility_id", "raw_type", "file_type", "name",
+                 "is_gzip"]
+PARSE_SCHEMA = ("path string, modification_time timestamp_ntz, source_system_code string, facility_id string, "
+                "raw_type string, file_type string, name string, is_gzip boolean, status string, error string, "
+                "header_json string, records array<string>, doc_bytes bigint")
+
+
+def _parse_one(content, file_type, is_gzip):
+    if file_type == UNKNOWN:
+        return UNKNOWN_FILETYPE, "unknown file type", None, None, 0
+    try:
+        data = xml_docs.unpack(content, is_gzip)
+        if not data:
+            raise ValueError("empty file")
+        _, text = xml_docs.detect_encoding(data)
+        tree = xml_docs.xml_to_tree(text, file_type)
+        header, records = xml_docs.split_records(tree, file_type)
+        return PARSED, None, header, records, len(xml_docs.compact(tree).encode("utf-8"))
+    except Exception as exc:  # every failure becomes the file's recorded outcome
+        return PARSING_ERROR, f"{type(exc).__name__}: {exc}", None, None, 0
 
 
 def _parse(batches):
     for pdf in batches:
-        rows = []
-        for path, file_type, content in zip(pdf["path"], pdf["file_type"], pdf["content"]):
-            if file_type == UNKNOWN:
-                rows.append((path, UNKNOWN_FILETYPE, "unknown file type", None, None, 0))
-                continue
-            try:
-                data = xml_docs.unpack(content, ".gz" in path)
-                if not data:
-                    raise ValueError("empty file")
-                _, text = xml_docs.detect_encoding(data)
-                tree = xml_docs.xml_to_tree(text, file_type)
-                header, records = xml_docs.split_records(tree, file_type)
-                size = len(xml_docs.compact(tree).encode("utf-8"))
-                rows.append((path, PARSED, None, header, records, size))
-            except Exception as exc:  # every failure becomes the file's recorded outcome
-                reason = f"{type(exc).__name__}: {exc}".strip() or type(exc).__name__
-                rows.append((path, PARSING_ERROR, reason, None, None, 0))
-        yield pd.DataFrame(rows, columns=["path", "status", "error", "header_json", "records", "doc_bytes"])
+        results = [_parse_one(c, t, g) for c, t, g in zip(pdf["content"], pdf["file_type"], pdf["is_gzip"])]
+        out = pdf[_PASS_THROUGH].copy()
+        for i, col in enumerate(["status", "error", "header_json", "records", "doc_bytes"]):
+            out[col] = [r[i] for r in results]
+        yield out
 
 
 def parse_landing(files: DataFrame) -> DataFrame:
-    """Per file: metadata, outcome and, when parsed, the normalised tree as header + record texts."""
-    meta = landing_manifest(files)
-    parsed = (files.select("path", "content").join(meta.select("path", "file_type"), "path")
-              .mapInPandas(_parse, PARSE_SCHEMA))
-    return meta.join(files.select("path", "modification_time"), "path").join(parsed, "path")
+    """Per file: metadata, outcome and, when parsed, the normalised tree as header + record texts.
+
+    A narrow, join-free projection: file contents are never shuffled, and the
+    same plan runs on a static table or on a stream of arriving files.
+    """
+    meta = files.select("path", F.col("modification_time").cast("timestamp_ntz").alias("modification_time"),
+                        *manifest_columns(), "content")
+    return meta.mapInPandas(_parse, PARSE_SCHEMA)
 
 
 def _parsing_date(path: Column, clock: Column) -> Column:
@@ -169,49 +180,92 @@ def _parsing_date(path: Column, clock: Column) -> Column:
         F.date_format(local, "yyyyMMdd"))
 
 
-def envelopes(parsed: DataFrame, oversize_bytes: int = OVERSIZE_BYTES,
-              chunk_bytes: int = CHUNK_TARGET_BYTES) -> DataFrame:
-    """One envelope per parsed document, or per chunk when the document is oversize.
+def _chunking(oversize_bytes: int = OVERSIZE_BYTES, chunk_bytes: int = CHUNK_TARGET_BYTES) -> list[Column]:
+    """Per parsed file: ``_split`` (oversize), ``_k`` (records per chunk) and ``_n`` (envelopes).
 
-    A chunk holds ``max(2, floor(chunk_bytes / mean record size) + 1)`` records
-    of the type's record list, with the rest of the document repeated; the
-    chunks of a document concatenate back to its record list exactly.  Chunks
-    are cut with ``sequence`` + ``slice`` inside the row, so no shuffle is needed.
+    A chunk holds ``max(2, floor(chunk_bytes / mean record size) + 1)`` records.
+    Files that are not parsed yield no envelope.
     """
-    ok = parsed.where(F.col("status") == PARSED)
     n = F.size("records")
     record_bytes = F.aggregate("records", F.lit(0).cast("bigint"), lambda acc, r: acc + F.octet_length(r))
-    split = F.col("records").isNotNull() & (n > 0) & (F.col("doc_bytes") >= oversize_bytes)
+    split = (F.col("status") == PARSED) & F.col("records").isNotNull() & (n > 0) & (
+        F.col("doc_bytes") >= oversize_bytes)
     per_chunk = F.greatest(F.lit(2), (F.floor(F.lit(chunk_bytes) / (record_bytes / n)) + 1).cast("int"))
-    staged = ok.select("*", split.alias("_split"), per_chunk.alias("_k"))
-    n_chunks = F.when(F.col("_split"), F.ceil(n / F.col("_k")).cast("int")).otherwise(F.lit(1))
-    chunked = staged.select("*", F.explode(F.sequence(F.lit(1), n_chunks)).alias("_chunk"))
-    part = F.when(F.col("_split"), F.slice("records", (F.col("_chunk") - 1) * F.col("_k") + 1, F.col("_k"))) \
-        .otherwise(F.col("records"))
+    n_env = (F.when(F.col("status") != PARSED, F.lit(0))
+             .when(split, F.ceil(n / per_chunk).cast("int")).otherwise(F.lit(1)))
+    return [F.coalesce(split, F.lit(False)).alias("_split"), per_chunk.alias("_k"), n_env.alias("_n")]
+
+
+def _envelope_columns(chunk: Column) -> list[Column]:
+    """Envelope fields of chunk number ``chunk`` (1-based) of a parsed file row."""
+    split = F.col("_split")
+    part = F.when(split, F.slice("records", (chunk - 1) * F.col("_k") + 1, F.col("_k"))).otherwise(F.col("records"))
     xml_data = F.when(F.col("records").isNull(), F.col("header_json")).otherwise(
         F.replace(F.col("header_json"), F.lit(xml_docs.RECORDS_TOKEN),
                   F.concat(F.lit("["), F.array_join(part, ","), F.lit("]"))))
-    return chunked.select(
-        "path", "file_type", "modification_time",
-        "facility_id", "source_system_code", F.col("name").alias("filename"),
-        F.when(F.col("_split"), F.concat_ws("_", "name", F.col("_chunk").cast("string"), F.lit("")))
-        .alias("filename_chunk"),
+    return [
+        F.col("facility_id"), F.col("source_system_code"), F.col("name").alias("filename"),
+        F.when(split, F.concat_ws("_", "name", chunk.cast("string"), F.lit(""))).alias("filename_chunk"),
         F.when(F.col("file_type") == "DOCUMENT", F.lit("0")).alias("process_status"),
         _parsing_date(F.col("path"), F.col("modification_time")).alias("parsing_date"),
         xml_data.alias("xml_data"),
-        F.col("_split").alias("oversize"),
-    )
+        split.alias("oversize"),
+    ]
+
+
+ENVELOPE_COLUMNS = ["facility_id", "source_system_code", "filename", "filename_chunk", "process_status",
+                    "parsing_date", "xml_data", "oversize"]
+
+
+def envelopes(parsed: DataFrame, oversize_bytes: int = OVERSIZE_BYTES,
+              chunk_bytes: int = CHUNK_TARGET_BYTES) -> DataFrame:
+    """One envelope per parsed document, or per chunk when the document is oversize.
+
+    Each chunk repeats the rest of the document around its slice of the
+    type's record list, so the chunks of a document concatenate back to its
+    record list exactly, and none is ever dropped.  Chunks are cut with
+    ``sequence`` + ``slice`` inside the row, so no shuffle is needed.
+    """
+    staged = parsed.select("*", *_chunking(oversize_bytes, chunk_bytes))
+    chunked = staged.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_chunk"))
+    return chunked.select("path", "file_type", "modification_time", *_envelope_columns(F.col("_chunk")))
 
 
 def xml_to_silver(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(outcomes, envelopes): one outcome per file and the envelopes of parsed files."""
     parsed = parse_landing(files)
-    env = envelopes(parsed)
-    counts = env.groupBy("path").agg(F.count(F.lit(1)).alias("n_envelopes"))
-    outcomes = parsed.join(counts, "path", "left").select(
-        "path", "file_type", "status", "error", F.coalesce("n_envelopes", F.lit(0)).cast("bigint")
-        .alias("n_envelopes"))
-    return outcomes, env
+    return file_outcomes(parsed), envelopes(parsed)
+
+
+def file_outcomes(parsed: DataFrame) -> DataFrame:
+    """One outcome per file, with the number of envelopes a parsed file yields."""
+    return parsed.select("path", "file_type", "status", "error", *_chunking()).select(
+        "path", "file_type", "status", "error", F.col("_n").cast("bigint").alias("n_envelopes"))
+
+
+SILVER_OUTCOME, SILVER_ENVELOPE = "outcome", "envelope"
+SILVER_SCHEMA_COLUMNS = ["record", "path", "file_type", "status", "error", "n_envelopes", *ENVELOPE_COLUMNS]
+
+
+def silver_records(parsed: DataFrame) -> DataFrame:
+    """Outcomes and envelopes of parsed files as one set of rows, told apart by ``record``.
+
+    Row 0 of each file is its outcome and rows 1..n its envelopes, made by one
+    ``explode``: the Python parse runs once per file and everything can go to
+    one exactly-once sink (the streaming file sink or a table write).
+    """
+    staged = parsed.select("*", *_chunking())
+    rows = staged.select("*", F.explode(F.sequence(F.lit(0), F.col("_n"))).alias("_i"))
+    is_outcome = F.col("_i") == 0
+    env = _envelope_columns(F.col("_i"))
+    return rows.select(
+        F.when(is_outcome, F.lit(SILVER_OUTCOME)).otherwise(F.lit(SILVER_ENVELOPE)).alias("record"),
+        "path", "file_type",
+        F.when(is_outcome, F.col("status")).alias("status"),
+        F.when(is_outcome, F.col("error")).alias("error"),
+        F.when(is_outcome, F.col("_n").cast("bigint")).alias("n_envelopes"),
+        *[F.when(~is_outcome, c).alias(name) for c, name in zip(env, ENVELOPE_COLUMNS)],
+    )
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
