@@ -226,7 +226,7 @@ def envelopes(parsed: DataFrame, oversize_bytes: int = OVERSIZE_BYTES,
     record list exactly, and none is ever dropped.  Chunks are cut with
     ``sequence`` + ``slice`` inside the row, so no shuffle is needed.
     """
-    staged = parsed.select("*", *_chunking(oversize_bytes, chunk_bytes))
+    staged = parsed.where(F.col("status") == PARSED).select("*", *_chunking(oversize_bytes, chunk_bytes))
     chunked = staged.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_chunk"))
     return chunked.select("path", "file_type", "modification_time", *_envelope_columns(F.col("_chunk")))
 
