@@ -1,0 +1,131 @@
+"""Readers and writers for the file formats the feeds use.
+
+All readers return DataFrames planned by Spark; schemas are declared where
+the pipeline fixes them and inference is an explicit opt-in.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# JSON lines written per output file by the gzip JSON sink.
+JSON_ROWS_PER_FILE = 100_000
+
+
+def scan_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True,
+             encoding: str = "UTF-8", infer: bool = False) -> DataFrame:
+    """Header CSV; pass ``schema`` (DDL) for a fixed layout or ``infer=True`` to infer types."""
+    reader = spark.read.option("header", header).option("encoding", encoding)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", infer)
+    return reader.csv(path)
+
+
+def scan_csv_by_header(spark: SparkSession, paths: list[str], encoding: str = "ISO-8859-1") -> DataFrame:
+    """Many CSV files whose headers differ in order or case, aligned by column name.
+
+    Spark's CSV reader binds columns by position across files, which would
+    swap values when headers differ, so files are read per distinct header line
+    (one read per header, not per file) and stacked by name.
+    """
+    firsts = (spark.read.format("text").option("encoding", encoding).load(paths)
+              .select(F.col("value").alias("header"), F.input_file_name().alias("path"))
+              .groupBy("path").agg(F.first("header").alias("header")))
+    groups = firsts.groupBy(F.lower("header").alias("h")).agg(F.collect_list("path").alias("paths")).collect()
+    frames = [spark.read.option("header", True).option("encoding", encoding).csv(g["paths"]) for g in groups]
+    frames = [f.toDF(*[c.lower() for c in f.columns]) for f in frames]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line (column ``value``)."""
+    return spark.read.text(path)
+
+
+def scan_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Files under ``path`` (recursively) as rows: path, modificationTime, length, content (raw bytes)."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(path)
+
+
+def scan_json(spark: SparkSession, path: str, schema: str, fail_fast: bool = True) -> DataFrame:
+    """JSON lines (gzip or plain) matched to ``schema`` by field name."""
+    return spark.read.schema(schema).option("mode", "FAILFAST" if fail_fast else "PERMISSIVE").json(path)
+
+
+def scan_json_paths(df: DataFrame, col: str, paths: dict[str, tuple[str, str]]) -> DataFrame:
+    """Columns extracted from JSON text by path, each cast with ``try_cast``: {name: ("$.a.b", "type")}."""
+    return df.select(*[F.get_json_object(F.col(col), p).try_cast(t).alias(name) for name, (p, t) in paths.items()])
+
+
+def scan_json_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, bad files) of multi-line JSON documents; nested objects are flattened to dotted columns."""
+    raw = (spark.read.option("multiLine", True).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt").json(path))
+    raw = raw.withColumn("_file", F.input_file_name())
+    bad = raw.where(F.col("_corrupt").isNotNull()).select("_file") if "_corrupt" in raw.columns else \
+        raw.limit(0).select("_file")
+    good = raw.where(F.col("_corrupt").isNull()).drop("_corrupt") if "_corrupt" in raw.columns else raw
+    return flatten_structs(good), bad
+
+
+def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Nested struct fields become top-level columns named by their dotted path."""
+    cols = []
+
+    def walk(prefix, dtype, expr):
+        if dtype.typeName() == "struct":
+            for f in dtype.fields:
+                walk(f"{prefix}{sep}{f.name}" if prefix else f.name, f.dataType, expr[f.name])
+        else:
+            cols.append(expr.alias(prefix))
+
+    for f in df.schema.fields:
+        walk(f.name, f.dataType, F.col(f"`{f.name}`"))
+    return df.select(*cols)
+
+
+def from_records(spark: SparkSession, rows, schema=None) -> DataFrame:
+    """A table from tuples, dicts or a pandas frame, with an explicit, named or inferred schema."""
+    return spark.createDataFrame(rows, schema)
+
+
+def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists"
+                 ) -> None:
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def sink_json_gz(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                 rows_per_file: int = JSON_ROWS_PER_FILE) -> None:
+    """Gzip JSON lines keeping null fields, at most ``rows_per_file`` rows a file."""
+    writer = (df.write.mode("append").option("compression", "gzip").option("ignoreNullFields", "false")
+              .option("maxRecordsPerFile", rows_per_file))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.json(path)
+
+
+def sink_csv(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").option("header", True).csv(path)
+
+
+def sink_table_append(df: DataFrame, table: str) -> None:
+    """Append to a catalog table, matching columns by name."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        df.select(*spark.table(table).columns).write.insertInto(table)
+    else:
+        df.write.mode("append").saveAsTable(table)
+
+
+def scan_table(spark: SparkSession, query: str) -> DataFrame:
+    """Rows of a SQL query over catalog tables and views."""
+    return spark.sql(query)
