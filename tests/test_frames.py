@@ -122,7 +122,7 @@ def test_file_round_trips(spark):
     files.sink_parquet(df, f"{root}/pq", ["name"])
     assert spark.read.parquet(f"{root}/pq").count() == 2
     lines = files.scan_text(spark, f"{root}/csv")
-    assert lines.where(F.col("value") != "id,name,v").count() == 2
+    assert {r.value for r in lines.collect()} == {"id,name,v", "1,a,", "2,b,2.5"}
     listed = files.scan_files(spark, f"{root}/json", "*.gz")
     assert listed.count() == 2
 
