@@ -196,3 +196,82 @@ def split_records(tree: dict, file_type: str) -> tuple[str, list[str] | None]:
 
 def compact(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+# Nested lists a chunk can be re-split along, outermost first, per document type.
+NESTED_PATHS = {
+    "DOCUMENT": [["document_list", "document"], ["document_lines", "document_line"], ["line_dtls", "inventory"]],
+}
+# Size aimed at when re-splitting a chunk that is still oversize.
+RESPLIT_TARGET_BYTES = 400 * 1024
+MAX_SPLIT_LEVEL = 5
+
+
+def _get(node, path):
+    for key in path:
+        if isinstance(key, int):
+            node = node[key] if isinstance(node, list) and len(node) > key else None
+        else:
+            node = node.get(key) if isinstance(node, dict) else None
+    return node
+
+
+def _set(node, path, value):
+    for key in path[:-1]:
+        node = node[key]
+    node[path[-1]] = value
+
+
+def _split_once(tree: dict, file_type: str, target: int) -> list[dict] | None:
+    """Copies of ``tree``, each holding one group of the outermost list with more than one item.
+
+    Lists with a single item are descended into (a lone document splits by its
+    lines, a lone line by its inventory rows).  None when nothing can be split.
+    """
+    chain = NESTED_PATHS.get(file_type) or ([RECORD_PATHS[file_type]] if file_type in RECORD_PATHS else [])
+    holder_path: list = []
+    for rel in chain:
+        full = holder_path + rel
+        items = _get(tree, full)
+        if not isinstance(items, list) or not items:
+            return None
+        if len(items) > 1:
+            sizes = [len(compact(x).encode("utf-8")) for x in items]
+            per = max(1, target // max(1, sum(sizes) // len(sizes)))
+            groups = [items[i:i + per] for i in range(0, len(items), per)]
+            if len(groups) < 2:
+                groups = [items[:len(items) // 2], items[len(items) // 2:]]
+            out = []
+            for g in groups:
+                copy = json.loads(compact(tree))
+                _set(copy, full, g)
+                out.append(copy)
+            return out
+        holder_path = full + [0]
+    return None
+
+
+def resplit(xml_data: str, file_type: str, limit: int, target: int = RESPLIT_TARGET_BYTES,
+            max_level: int = MAX_SPLIT_LEVEL) -> list[tuple[str, str, int, bool]]:
+    """Re-split an oversize envelope body until every piece is under ``limit``, at most ``max_level`` deep.
+
+    Returns (suffix, body, level, oversize) pieces in order; a piece that cannot
+    be split further, or is still too large at the last level, is kept whole
+    and flagged, never dropped.
+    """
+    out: list[tuple[str, str, int, bool]] = []
+
+    def walk(body: str, suffix: str, level: int) -> None:
+        size = len(body.encode("utf-8"))
+        if size < limit or level > max_level:
+            out.append((suffix, body, level, size >= limit))
+            return
+        parts = _split_once(json.loads(body), file_type, target)
+        if parts is None:
+            out.append((suffix, body, level, True))
+            return
+        for i, part in enumerate(parts, 1):
+            walk(compact(part), f"{suffix}{i}_", level + 1)
+
+    walk(xml_data, "", 1)
+    return out

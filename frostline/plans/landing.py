@@ -11,11 +11,14 @@ Source files are never moved or deleted: every file's route is a column.
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import xml_docs
+from frostline.session import work_dir
 from frostline.sources.tables import Tables
 
 # Raw folder names (case-sensitive) and the document type each one carries.
@@ -268,6 +271,41 @@ def silver_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+NESTED_SCHEMA = ("file_type string, filename string, filename_chunk string, parsing_date string, level int, "
+                 "n_bytes bigint, oversize boolean, xml_data string")
+
+
+def _resplit_batches(limit: int):
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for ft, fn, chunk, pdate, body in zip(pdf["file_type"], pdf["filename"], pdf["filename_chunk"],
+                                                  pdf["parsing_date"], pdf["xml_data"]):
+                base = chunk if isinstance(chunk, str) else f"{fn}_"
+                for suffix, part, level, big in xml_docs.resplit(body, ft, limit):
+                    rows.append((ft, fn, base + suffix if suffix else chunk, pdate, level,
+                                 len(part.encode("utf-8")), big, part))
+            yield pd.DataFrame(rows, columns=["file_type", "filename", "filename_chunk", "parsing_date", "level",
+                                              "n_bytes", "oversize", "xml_data"])
+    return run
+
+
+def chunk_nested(env: DataFrame, limit: int = OVERSIZE_BYTES) -> DataFrame:
+    """Envelopes with every body still at or over ``limit`` re-split along nested lists.
+
+    A lone document is split by its lines and a lone line by its inventory
+    rows, at most five levels deep; pieces that stay oversize are kept and
+    flagged.  Only oversize envelopes go through Python; run it over stored
+    envelopes so the two filtered scans do not repeat the parse.
+    """
+    size = F.octet_length("xml_data")
+    cols = ["file_type", "filename", "filename_chunk", "parsing_date"]
+    small = env.where(size < limit).select(*cols, F.lit(1).alias("level"), size.cast("bigint").alias("n_bytes"),
+                                           F.lit(False).alias("oversize"), "xml_data")
+    big = env.where(size >= limit).select(*cols, "xml_data").mapInPandas(_resplit_batches(limit), NESTED_SCHEMA)
+    return small.unionByName(big)
+
+
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("n_files"))
 
@@ -353,6 +391,15 @@ def xml_to_silver_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return outcomes
 
 
+def chunk_nested_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the landing table, store the envelopes, then re-split the stored oversize ones."""
+    root = f"{work_dir(spark)}/nested-{uuid.uuid4().hex}"
+    outcomes, env = xml_to_silver(Tables(spark, base_dir).landing_files)
+    write_silver(env, outcomes, root)
+    stored = spark.read.option("basePath", f"{root}/envelopes").json(f"{root}/envelopes")
+    return chunk_nested(stored).drop("xml_data")
+
+
 def document_lines_flat_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return document_lines_flat(parse_landing(Tables(spark, base_dir).landing_files))
 

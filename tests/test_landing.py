@@ -154,3 +154,24 @@ def test_oversize_documents_split_and_reassemble(spark):
            for d in json.loads(c.xml_data)["document_list"]["document"]]
     assert ids == [str(i) for i in range(4000)]
     assert {c.process_status for c in chunks} == {"0"}
+
+
+def test_lone_oversize_document_splits_by_lines_then_inventory(spark):
+    # one made-up order with many lines, each line with a few inventory rows, well over the limit
+    lines = "".join(
+        f"<Document_Line><Line_No>{n}</Line_No><Line_Dtls>"
+        + "".join(f"<Inventory><LPN>{n}-{k}</LPN><Note>{'y' * 300}</Note></Inventory>" for k in range(3))
+        + "</Line_Dtls></Document_Line>" for n in range(1500))
+    content = (f"<Document_List><Document><Internal_ID>1</Internal_ID><Document_Lines>{lines}</Document_Lines>"
+               f"</Document></Document_List>").encode()
+    rows = [("Processed/WMS/0001/2026-October/1/DOCUMENT/lone_0001.xml", dt.datetime(2026, 10, 1), len(content),
+             bytearray(content))]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length bigint, content binary")
+    _, env = L.xml_to_silver(files)
+    pieces = L.chunk_nested(env).collect()
+    assert len(pieces) > 1 and not any(p.oversize for p in pieces)
+    assert all(p.n_bytes < L.OVERSIZE_BYTES for p in pieces)
+    lpns = [i["lpn"] for p in sorted(pieces, key=lambda p: [int(x) for x in p.filename_chunk.split("_")[2:-1]])
+            for d in json.loads(p.xml_data)["document_list"]["document"]
+            for ln in d["document_lines"]["document_line"] for i in ln["line_dtls"]["inventory"]]
+    assert lpns == [f"{n}-{k}" for n in range(1500) for k in range(3)]
