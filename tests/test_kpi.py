@@ -1,6 +1,7 @@
 """KPI jobs against their reference SQL, on the regular and on the dirty tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from frostline.plans import kpi
 from frostline.testing import check_against_sql
@@ -77,3 +78,30 @@ def test_upsert_keeps_creation_and_writes_nulls(spark):
     assert rows[None].v == "n2" and rows[None].create_date == t0
     assert rows[3].v == "keep" and rows[3].last_update_date == t0
     assert rows[4].create_date == t1 and rows[4].last_update_date == t1
+
+
+def test_item_count_approx_within_tolerance(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    ic = spark.read.parquet(f"{sf_dir}/inventory_consolidated.parquet")
+    approx = kpi.kpi_item_count_approx(ic)
+    exact = kpi.kpi_facts(ic, ["STORAGE"]).groupBy(*kpi.DAY_SITE).agg(F.count_distinct("item_id").alias("exact"))
+    rows = approx.join(exact, kpi.DAY_SITE, "full").collect()
+    assert rows and all(r.approx_item_count is not None and r.exact is not None for r in rows)
+    for r in rows:
+        if r.exact <= 100:
+            assert r.approx_item_count == r.exact
+        else:
+            assert abs(r.approx_item_count - r.exact) <= 0.05 * r.exact
+
+
+def test_item_sketch_exact_for_small_made_up_groups(spark):
+    import datetime as dt
+
+    # made-up storage rows: 100 distinct items, each twice, plus null items
+    rows = [("S", "F1", f"I{i:03d}", "STORAGE", dt.datetime(2026, 10, 1, 8)) for i in range(100)] * 2
+    rows += [("S", "F1", None, "STORAGE", dt.datetime(2026, 10, 1, 9))]
+    ic = spark.createDataFrame(rows, "source_system_code string, facility_id string, item_id string, "
+                                     "ref_type string, actual_rcpt_ship_date timestamp_ntz").withColumn(
+        "kpi_exclude_flag", F.lit(None).cast("string")).withColumn("customer_id", F.lit(None).cast("string"))
+    assert [r.approx_item_count for r in kpi.kpi_item_count_approx(ic).collect()] == [100]
