@@ -13,14 +13,14 @@ Scale notes
   partially aggregated on the map side, then a count per group.  This avoids
   Spark's ``Expand`` of every raw row per distinct aggregate and spreads a hot
   customer over many shuffle keys.
-* Site totals are rolled up from already aggregated rows, never from raw facts,
-  except where a distinct count forbids it (then from the reduced first phase).
+* Customer rows and site totals come out of one grouping-sets aggregate over
+  the reduced first phase, so the fact table is scanned once.
 * Dimension tables are broadcast only after a row-count check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import NO_CUSTOMER, customer_or_dash, dec, event_date, nz, whole_number
@@ -162,8 +162,17 @@ def _daily_reduce(facts: DataFrame) -> DataFrame:
     )
 
 
-def _daily_measures(reduced: DataFrame, keys: list[str]) -> DataFrame:
-    """Second phase: base measures per ``keys`` from rows unique per (ref_type, dkey)."""
+def _daily_measures(reduced: DataFrame) -> DataFrame:
+    """Second phase: measures per customer and per site in one grouping-sets aggregate.
+
+    ``reduced`` has one row per (day, site, customer, ref_type, dkey).  Sums add
+    up across customers, so both levels share them.  A distinct item or document
+    can appear under several customers of a site, so the site level counts only
+    the row flagged as its representative (lowest customer), found with a window
+    over the already reduced rows.
+    """
+    first = Window.partitionBy(*DAY_SITE, "ref_type", "dkey").orderBy("customer_id")
+    flagged = reduced.withColumn("_rep", F.row_number().over(first) == 1)
     rt = F.col("ref_type")
     aggs = []
     for kind, cols in _DAILY_SUMS.items():
@@ -172,8 +181,15 @@ def _daily_measures(reduced: DataFrame, keys: list[str]) -> DataFrame:
             aggs.append(dec(F.sum(F.when(rt == kind, F.col(c)).otherwise(0))).alias(f"{prefix}_{c}"))
         aggs.append(whole_number(F.sum(F.when(rt == kind, F.col("pallets")).otherwise(0))).alias(
             f"{prefix}_pallets"))
-        aggs.append(F.count(F.when(rt == kind, F.col("dkey"))).alias(_DAILY_DISTINCT[kind]))
-    return reduced.groupBy(*keys).agg(*aggs)
+        aggs.append(F.count(F.when(rt == kind, F.col("dkey"))).alias(f"_n_{kind}"))
+        aggs.append(F.count(F.when((rt == kind) & F.col("_rep"), F.col("dkey"))).alias(f"_site_n_{kind}"))
+    grouped = flagged.groupingSets([KEY, DAY_SITE], *DAY_SITE, "customer_id").agg(
+        *aggs, F.grouping("customer_id").cast("boolean").alias("is_total"))
+    counts = {name: F.when(F.col("is_total"), F.col(f"_site_n_{kind}")).otherwise(F.col(f"_n_{kind}")).alias(name)
+              for kind, name in _DAILY_DISTINCT.items()}
+    out = grouped.withColumns({name: col for name, col in counts.items()}).withColumn(
+        "customer_id", F.when(F.col("is_total"), F.lit(NO_CUSTOMER)).otherwise(F.col("customer_id")))
+    return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
 DAILY_COLUMNS = [
@@ -198,14 +214,14 @@ def attach_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Keep customer rows whose (site, customer) is known and add ``sap_customer_id``.
 
     Site-total rows are always kept and get '-'.  A missing SAP id is '-'.
+    One left join and a filter, so the rows are produced once, not split in two.
     """
-    lookup = bounded_broadcast(customer_lookup(customers))
-    customer_rows = rows.where(~F.col("is_total")).join(lookup, [*SITE, "customer_id"], "inner")
-    total_rows = rows.where(F.col("is_total")).withColumn("sap_customer_id", F.lit(None).cast("string"))
-    return customer_rows.unionByName(total_rows).withColumn(
-        "sap_customer_id",
-        F.when(F.col("is_total"), F.lit(NO_CUSTOMER)).otherwise(F.coalesce("sap_customer_id", F.lit(NO_CUSTOMER))),
-    )
+    lookup = bounded_broadcast(customer_lookup(customers).withColumn("_known", F.lit(True)))
+    joined = rows.join(lookup, [*SITE, "customer_id"], "left")
+    return (joined.where(F.col("is_total") | F.col("_known").isNotNull())
+            .withColumn("sap_customer_id", F.when(F.col("is_total"), F.lit(NO_CUSTOMER))
+                        .otherwise(F.coalesce("sap_customer_id", F.lit(NO_CUSTOMER))))
+            .drop("_known"))
 
 
 def attach_capacity(rows: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -220,13 +236,7 @@ def kpi_daily(ic: DataFrame, customers: DataFrame, facilities: DataFrame) -> Dat
     site-day and is always kept.
     """
     facts = kpi_facts(ic, [STORAGE, ORDER, RECEIPT])
-    reduced = _daily_reduce(facts)
-    per_customer = _daily_measures(reduced, KEY).withColumn("is_total", F.lit(False))
-    site_reduced = reduced.groupBy(*DAY_SITE, "ref_type", "dkey").agg(
-        *[F.sum(c).alias(c) for c in ("units", "net_weight", "volume", "pallets")])
-    per_site = (_daily_measures(site_reduced, DAY_SITE)
-                .withColumn("customer_id", F.lit(NO_CUSTOMER)).withColumn("is_total", F.lit(True)))
-    rows = attach_customers(per_customer.unionByName(per_site), customers)
+    rows = attach_customers(_daily_measures(_daily_reduce(facts)), customers)
     return attach_capacity(rows, facilities).select(*DAILY_COLUMNS)
 
 
