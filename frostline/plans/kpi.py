@@ -320,12 +320,12 @@ def cut_line_rows(dtl: DataFrame, hdr: DataFrame) -> DataFrame:
     return lines.join(headers, [*SITE, "hdr_internal_id", "document_type"], "inner")
 
 
-def _cuts_per_group(rows: DataFrame, ic: DataFrame, measure: str) -> DataFrame:
+def _cuts_per_group(rows: DataFrame, order_keys: DataFrame, measure: str) -> DataFrame:
     """Sum of distinct lines' mean cut per (day, site, customer) of the lines' orders."""
     line_cut = rows.groupBy(*SITE, "line_id").agg(
         (F.sum(F.col("cut_units") * F.col("n_hdr")) / F.sum("n_hdr")).cast("decimal(38,6)").alias("line_cut"))
     line_orders = rows.select(*SITE, "line_id", "hdr_internal_id").distinct()
-    line_groups = line_orders.join(_order_keys(ic), [*SITE, "hdr_internal_id"]).select(
+    line_groups = line_orders.join(order_keys, [*SITE, "hdr_internal_id"]).select(
         *KEY, "line_id").distinct()
     return (line_groups.join(line_cut, [*SITE, "line_id"])
             .groupBy(*KEY).agg(F.sum("line_cut").cast("decimal(38,6)").alias(measure)))
@@ -333,7 +333,7 @@ def _cuts_per_group(rows: DataFrame, ic: DataFrame, measure: str) -> DataFrame:
 
 def kpi_out_cuts(dtl: DataFrame, hdr: DataFrame, ic: DataFrame) -> DataFrame:
     """Units cut from orders per day, site and customer (no site total)."""
-    return _cuts_per_group(cut_line_rows(dtl, hdr), ic, "out_cut_units")
+    return _cuts_per_group(cut_line_rows(dtl, hdr), _order_keys(ic), "out_cut_units")
 
 
 def with_site_totals(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
@@ -348,10 +348,14 @@ def with_site_totals(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
     return customer_rows.select(*TOTAL_KEY, *measures).unionByName(totals)
 
 
-def kpi_amc_out_cuts(dtl: DataFrame, hdr: DataFrame, ic: DataFrame, cfg: DataFrame) -> DataFrame:
+def kpi_amc_out_cuts(dtl: DataFrame, hdr: DataFrame, ic: DataFrame, cfg: DataFrame,
+                     cut_rows: DataFrame | None = None, order_keys: DataFrame | None = None) -> DataFrame:
     """Cuts whose reason is an AMC cut code for the line's site and customer, with site totals."""
-    rows = keep_configured(cut_line_rows(dtl, hdr), config_codes(cfg, AMC_CUT_KEY), "cut_reason_code")
-    return with_site_totals(_cuts_per_group(rows, ic, "amc_out_cut_units"), {"amc_out_cut_units": "decimal(38,6)"})
+    rows = cut_rows if cut_rows is not None else cut_line_rows(dtl, hdr)
+    keys = order_keys if order_keys is not None else _order_keys(ic)
+    rows = keep_configured(rows, config_codes(cfg, AMC_CUT_KEY), "cut_reason_code")
+    return with_site_totals(_cuts_per_group(rows, keys, "amc_out_cut_units"),
+                            {"amc_out_cut_units": "decimal(38,6)"})
 
 
 def order_lead_times(hdr: DataFrame) -> DataFrame:
@@ -370,10 +374,11 @@ def order_lead_times(hdr: DataFrame) -> DataFrame:
     )
 
 
-def kpi_lead_time(hdr: DataFrame, ic: DataFrame) -> DataFrame:
+def kpi_lead_time(hdr: DataFrame, ic: DataFrame, order_keys: DataFrame | None = None) -> DataFrame:
     """Mean order lead time per day, site and customer of the order's facts (no site total)."""
+    keys = order_keys if order_keys is not None else _order_keys(ic)
     return (
-        order_lead_times(hdr).join(_order_keys(ic), [*SITE, "hdr_internal_id"])
+        order_lead_times(hdr).join(keys, [*SITE, "hdr_internal_id"])
         .groupBy(*KEY).agg(F.avg("lead").alias("avg_lead_time"), F.count(F.lit(1)).alias("n_orders"))
     )
 
@@ -400,17 +405,19 @@ def _adjustments_per_customer(moves: DataFrame, plus: str, minus: str, total: st
     return per.withColumn(total, dec(F.abs(F.col(plus)) + F.abs(F.col(minus))))
 
 
-def kpi_adjustments(tx: DataFrame, ic: DataFrame) -> DataFrame:
+def kpi_adjustments(tx: DataFrame, ic: DataFrame, moves: DataFrame | None = None) -> DataFrame:
     """Adjustment units in and out per transaction day, site and customer, with site totals."""
     names = ("total_adjusted_units_plus", "total_adjusted_units_minus", "total_adjustments")
-    per = _adjustments_per_customer(adjustment_transactions(tx, ic), *names)
+    moves = moves if moves is not None else adjustment_transactions(tx, ic)
+    per = _adjustments_per_customer(moves, *names)
     return with_site_totals(per, {n: "decimal(28,4)" for n in names})
 
 
-def kpi_amc_adjustments(tx: DataFrame, ic: DataFrame, cfg: DataFrame) -> DataFrame:
+def kpi_amc_adjustments(tx: DataFrame, ic: DataFrame, cfg: DataFrame, moves: DataFrame | None = None) -> DataFrame:
     """Adjustments whose reason is an AMC adjustment code, with site totals."""
     names = ("amc_adjusted_units_plus", "amc_adjusted_units_minus", "total_amc_adjustments")
-    moves = keep_configured(adjustment_transactions(tx, ic), config_codes(cfg, AMC_ADJUSTMENT_KEY), "reason_code")
+    moves = moves if moves is not None else adjustment_transactions(tx, ic)
+    moves = keep_configured(moves, config_codes(cfg, AMC_ADJUSTMENT_KEY), "reason_code")
     return with_site_totals(_adjustments_per_customer(moves, *names), {n: "decimal(28,4)" for n in names})
 
 
@@ -446,12 +453,16 @@ def kpi_families(ic, hdr, dtl, tx, cfg) -> dict[str, DataFrame]:
     def no_total(df: DataFrame) -> DataFrame:
         return df.withColumn("is_total", F.lit(False))
 
+    # shared intermediates are built once, so each is one subplan the families reuse
+    order_keys = _order_keys(ic)
+    cut_rows = cut_line_rows(dtl, hdr)
+    moves = adjustment_transactions(tx, ic)
     return {
-        "out_cuts": no_total(kpi_out_cuts(dtl, hdr, ic)),
-        "lead_time": no_total(kpi_lead_time(hdr, ic)),
-        "adjustments": kpi_adjustments(tx, ic),
-        "amc_out_cuts": kpi_amc_out_cuts(dtl, hdr, ic, cfg),
-        "amc_adjustments": kpi_amc_adjustments(tx, ic, cfg),
+        "out_cuts": no_total(_cuts_per_group(cut_rows, order_keys, "out_cut_units")),
+        "lead_time": no_total(kpi_lead_time(hdr, ic, order_keys)),
+        "adjustments": kpi_adjustments(tx, ic, moves),
+        "amc_out_cuts": kpi_amc_out_cuts(dtl, hdr, ic, cfg, cut_rows, order_keys),
+        "amc_adjustments": kpi_amc_adjustments(tx, ic, cfg, moves),
     }
 
 
