@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from frostline.operators.joins import bounded_broadcast
 
 # ----------------------------------------------------------------------------
 # Projection, renaming and filtering.
@@ -83,13 +82,13 @@ def fill_constant(df: DataFrame, value, subset: list[str] | None = None) -> Data
 def fill_mean(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """Impute nulls (and NaN) with the column mean, overall or per ``by`` group.
 
-    The means are one small aggregate joined back (broadcast after a size
-    check); the column is never collected to the driver.
+    The means are one small aggregate joined back (adaptive execution
+    broadcasts it once its measured size is small); nothing is collected.
     """
     clean = _nan_to_null(df, cols)
     means = clean.groupBy(*(by or [])).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
     if by:
-        joined = clean.join(bounded_broadcast(means), by, "left")
+        joined = clean.join(means, by, "left")
     else:
         one = F.lit(1)
         joined = clean.withColumn("_one", one).join(F.broadcast(means.withColumn("_one", one)), "_one").drop("_one")
@@ -203,7 +202,7 @@ def with_group_max(df: DataFrame, keys: list[str], col: str, alias: str | None =
     """Each row with the greatest ``col`` of its ``keys`` group (a decorrelated scalar subquery)."""
     name = alias or f"max_{col}"
     maxima = df.groupBy(*keys).agg(F.max(col).alias(name))
-    return df.join(bounded_broadcast(maxima), keys, "left")
+    return df.join(maxima, keys, "left")
 
 
 # ----------------------------------------------------------------------------

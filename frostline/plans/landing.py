@@ -263,7 +263,7 @@ def silver_records(parsed: DataFrame) -> DataFrame:
     env = _envelope_columns(F.col("_i"))
     return rows.select(
         F.when(is_outcome, F.lit(SILVER_OUTCOME)).otherwise(F.lit(SILVER_ENVELOPE)).alias("record"),
-        "path", "file_type",
+        "path", "file_type", "modification_time",
         F.when(is_outcome, F.col("status")).alias("status"),
         F.when(is_outcome, F.col("error")).alias("error"),
         F.when(is_outcome, F.col("_n").cast("bigint")).alias("n_envelopes"),
@@ -310,15 +310,37 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("n_files"))
 
 
-def write_silver(env: DataFrame, outcomes: DataFrame, root: str) -> None:
-    """Write envelopes as gzip JSON lines under type/yyyy/MM/dd, and outcomes by status."""
-    (env.select("file_type", F.substring("parsing_date", 1, 4).alias("yyyy"),
-                F.substring("parsing_date", 5, 2).alias("MM"), F.substring("parsing_date", 7, 2).alias("dd"),
-                "facility_id", "source_system_code", "filename", "filename_chunk", "process_status",
-                "parsing_date", "xml_data")
-     .write.mode("append").option("compression", "gzip").option("ignoreNullFields", "false")
-     .partitionBy("file_type", "yyyy", "MM", "dd").json(f"{root}/envelopes"))
-    outcomes.write.mode("append").partitionBy("status").parquet(f"{root}/outcomes")
+def silver_layout(records: DataFrame) -> DataFrame:
+    """Silver rows with the yyyy/MM/dd folder columns of the file's parsing day (New York)."""
+    day = F.date_format(F.from_utc_timestamp(F.col("modification_time").cast("timestamp"), PARSING_ZONE),
+                        "yyyyMMdd")
+    return records.select("*", F.substring(day, 1, 4).alias("yyyy"), F.substring(day, 5, 2).alias("MM"),
+                          F.substring(day, 7, 2).alias("dd")).drop("modification_time")
+
+
+SILVER_PARTITIONS = ["record", "file_type", "yyyy", "MM", "dd"]
+
+
+def write_silver(parsed: DataFrame, root: str) -> None:
+    """Write outcomes and envelopes of parsed files in one job: gzip JSON lines under
+    ``record=<outcome|envelope>/file_type=<type>/yyyy/MM/dd``.
+
+    One write means the Python parse runs once; outcomes are counted from it
+    with ``outcome_counts`` on the stored rows.
+    """
+    (silver_layout(silver_records(parsed)).write.mode("append").option("compression", "gzip")
+     .option("ignoreNullFields", "false").partitionBy(*SILVER_PARTITIONS).json(root))
+
+
+def stored_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{root}/record={SILVER_ENVELOPE}"
+    return spark.read.option("basePath", path).json(path)
+
+
+def stored_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{root}/record={SILVER_OUTCOME}"
+    return spark.read.option("basePath", path).json(path).select("path", "file_type", "status", "error",
+                                                                  "n_envelopes")
 
 
 # ----------------------------------------------------------------------------
@@ -337,8 +359,8 @@ KPI_SCHEMA = (
 
 def _records(parsed: DataFrame, file_type: str, schema: str) -> DataFrame:
     return (parsed.where((F.col("status") == PARSED) & (F.col("file_type") == file_type))
-            .select("path", F.explode("records").alias("r"))
-            .select("path", F.from_json("r", schema).alias("r")))
+            .select("path", "modification_time", F.explode("records").alias("r"))
+            .select("path", "modification_time", F.from_json("r", schema).alias("r")))
 
 
 def document_lines_flat(parsed: DataFrame) -> DataFrame:
@@ -355,12 +377,12 @@ def document_lines_flat(parsed: DataFrame) -> DataFrame:
         F.col("i.net_weight").alias("net_weight"))
 
 
-def manual_kpi_flat(parsed: DataFrame) -> DataFrame:
+def manual_kpi_flat(parsed: DataFrame, with_received: bool = False) -> DataFrame:
     """One row per customer detail of each parsed MANUAL_KPI file, with the KPI header fields."""
     kpis = _records(parsed, "MANUAL_KPI", KPI_SCHEMA)
-    det = kpis.select("path", "r", F.explode_outer("r.customer_details").alias("d"))
+    det = kpis.select("path", "modification_time", "r", F.explode_outer("r.customer_details").alias("d"))
     return det.select(
-        "path", *[F.col(f"r.{c}").alias(c) for c in ("report_date", "source_system_code", "facility_id",
+        "path", *(["modification_time"] if with_received else []), *[F.col(f"r.{c}").alias(c) for c in ("report_date", "source_system_code", "facility_id",
                                                       "pallet_capacity")],
         *[F.col(f"d.{c}").alias(c) for c in ("customer_id", "sap_customer_id", "current_units",
                                               "current_pallets", "inbound_units", "outbound_units",
@@ -394,10 +416,8 @@ def xml_to_silver_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def chunk_nested_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the landing table, store the envelopes, then re-split the stored oversize ones."""
     root = f"{work_dir(spark)}/nested-{uuid.uuid4().hex}"
-    outcomes, env = xml_to_silver(Tables(spark, base_dir).landing_files)
-    write_silver(env, outcomes, root)
-    stored = spark.read.option("basePath", f"{root}/envelopes").json(f"{root}/envelopes")
-    return chunk_nested(stored).drop("xml_data")
+    write_silver(parse_landing(Tables(spark, base_dir).landing_files), root)
+    return chunk_nested(stored_envelopes(spark, root)).drop("xml_data")
 
 
 def document_lines_flat_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostline.operators.joins import bounded_broadcast
 from frostline.operators.mutations import replace_slice
 from frostline.operators.tables import VersionedTable
 from frostline.plans import landing
@@ -30,20 +29,21 @@ MANUAL_COLUMNS = ["report_date", *SITE, "customer_id", "sap_customer_id", *MEASU
 
 def manual_kpi_rows(parsed: DataFrame) -> DataFrame:
     """Typed customer rows of every parsed manual KPI file, with the file and its receive time."""
-    flat = landing.manual_kpi_flat(parsed)
-    received = parsed.select("path", "modification_time")
-    return flat.join(received, "path").select(
+    return landing.manual_kpi_flat(parsed, with_received=True).select(
         F.try_to_date("report_date", "yyyyMMdd").alias("report_date"), *SITE, "customer_id", "sap_customer_id",
         *[F.col(c).try_cast(t).alias(c) for c, t in MEASURES.items()],
         F.col("path").alias("source_file"), "modification_time")
 
 
 def newest_file_rows(rows: DataFrame) -> DataFrame:
-    """Rows of the newest file (receive time, then path) per report date and site."""
-    newest = rows.groupBy("report_date", *SITE).agg(
-        F.max(F.struct("modification_time", "source_file")).alias("_newest"))
-    return (rows.join(bounded_broadcast(newest), ["report_date", *SITE])
-            .where(F.col("source_file") == F.col("_newest.source_file"))
+    """Rows of the newest file (receive time, then path) per report date and site.
+
+    A rank over (report date, site) keeps every row of the winning file in one
+    pass; a site-day holds only the few files submitted for it.
+    """
+    newest_first = Window.partitionBy("report_date", *SITE).orderBy(
+        F.col("modification_time").desc(), F.col("source_file").desc())
+    return (rows.withColumn("_rank", F.dense_rank().over(newest_first)).where(F.col("_rank") == 1)
             .select(*MANUAL_COLUMNS))
 
 

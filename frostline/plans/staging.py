@@ -36,8 +36,8 @@ TABLE_PREFIX = "staging_"
 
 def read_envelopes(spark: SparkSession, silver_root: str) -> DataFrame:
     """Envelope rows with their source file and the day of their folder."""
-    env = (spark.read.schema(ENVELOPE_SCHEMA).option("basePath", f"{silver_root}/envelopes")
-           .option("mode", "FAILFAST").json(f"{silver_root}/envelopes"))
+    path = f"{silver_root}/record={landing.SILVER_ENVELOPE}"
+    env = spark.read.schema(ENVELOPE_SCHEMA).option("basePath", path).option("mode", "FAILFAST").json(path)
     return env.select("*", F.col("_metadata.file_path").alias("source_file"),
                       F.to_date(F.concat("yyyy", "MM", "dd"), "yyyyMMdd").alias("folder_day"))
 
@@ -102,8 +102,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # Jobs over a folder of tables.
 
 def _silver(spark: SparkSession, base_dir: str, root: str) -> None:
-    outcomes, env = landing.xml_to_silver(Tables(spark, base_dir).landing_files)
-    landing.write_silver(env, outcomes, root)
+    landing.write_silver(landing.parse_landing(Tables(spark, base_dir).landing_files), root)
 
 
 def staging_load_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ from frostline.plans import landing
 
 DEFAULT_MAX_FILES = 10_000
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Columns of the ingest output (the file sink's log names the committed files).
+SILVER_READ_SCHEMA = ("path string, status string, error string, n_envelopes bigint, facility_id string, "
+                      "source_system_code string, filename string, filename_chunk string, process_status string, "
+                      "parsing_date string, xml_data string, oversize boolean, record string, file_type string, "
+                      "yyyy string, MM string, dd string")
 # Sibling folder of the ingest output holding outcomes of empty files.
 EMPTY_SUFFIX = "_empty_files"
 
@@ -36,9 +41,11 @@ def landing_stream(spark: SparkSession, root: str, max_files: int = DEFAULT_MAX_
 def start_ingest(spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int = DEFAULT_MAX_FILES,
                  available_now: bool = True):
     """Start the ingest; outcomes and envelopes land under ``out`` partitioned by record kind and type."""
-    rows = landing.silver_records(landing.parse_landing(landing_stream(spark, root, max_files)))
-    writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .partitionBy("record", "file_type").outputMode("append"))
+    rows = landing.silver_layout(landing.silver_records(landing.parse_landing(landing_stream(spark, root,
+                                                                                              max_files))))
+    writer = (rows.writeStream.format("json").option("compression", "gzip").option("ignoreNullFields", "false")
+              .option("checkpointLocation", checkpoint).partitionBy(*landing.SILVER_PARTITIONS)
+              .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(out)
 
@@ -87,7 +94,7 @@ def _has_data(spark: SparkSession, path: str) -> bool:
 
 def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """Committed file outcomes written by the ingest, empty files included."""
-    streamed = (spark.read.parquet(out).where(F.col("record") == landing.SILVER_OUTCOME)
+    streamed = (spark.read.schema(SILVER_READ_SCHEMA).json(out).where(F.col("record") == landing.SILVER_OUTCOME)
                 .select("path", "file_type", "status", "error", "n_envelopes"))
     if _has_data(spark, f"{out}{EMPTY_SUFFIX}"):
         streamed = streamed.unionByName(spark.read.parquet(f"{out}{EMPTY_SUFFIX}"))
@@ -95,5 +102,5 @@ def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_envelopes(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(out).where(F.col("record") == landing.SILVER_ENVELOPE)
+    return (spark.read.schema(SILVER_READ_SCHEMA).json(out).where(F.col("record") == landing.SILVER_ENVELOPE)
             .select("path", "file_type", *landing.ENVELOPE_COLUMNS))

@@ -10,9 +10,12 @@ from frostline.plans import landing, staging
 
 def test_staging_loads_each_envelope_once(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="staging-test-")
-    outcomes, env = landing.xml_to_silver(spark.read.parquet(f"{sf_dir}/landing_files.parquet"))
-    landing.write_silver(env, outcomes, f"{root}/silver")
-    expected = env.count()
+    files = spark.read.parquet(f"{sf_dir}/landing_files.parquet")
+    landing.write_silver(landing.parse_landing(files), f"{root}/silver")
+    expected = landing.xml_to_silver(files)[1].count()
+    stored = landing.stored_outcomes(spark, f"{root}/silver")
+    assert stored.count() == files.count()
+    assert stored.agg(F.sum("n_envelopes")).first()[0] == expected
     for day in (dt.date(2026, 12, 1), dt.date(2026, 12, 2)):
         ledger = staging.load_staging(spark, f"{root}/silver", f"{root}/st", f"{root}/led", load_date=day,
                                       lookback_days=None)
@@ -26,8 +29,8 @@ def test_staging_loads_each_envelope_once(spark, sf_dir):
 
 def test_lookback_window_limits_folders(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="staging-window-")
-    outcomes, env = landing.xml_to_silver(spark.read.parquet(f"{sf_dir}/landing_files.parquet"))
-    landing.write_silver(env, outcomes, f"{root}/silver")
+    landing.write_silver(landing.parse_landing(spark.read.parquet(f"{sf_dir}/landing_files.parquet")),
+                         f"{root}/silver")
     envs = staging.read_envelopes(spark, f"{root}/silver")
     day = envs.agg(F.max("folder_day")).first()[0]
     pending = staging.pending_envelopes(envs, None, day, 1)
