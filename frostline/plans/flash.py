@@ -166,15 +166,22 @@ def flash_report(files: DataFrame) -> DataFrame:
     return parse_flash_files(files)[0]
 
 
-def write_flash(rows: DataFrame, rejects: DataFrame, root: str) -> None:
-    """Gzip JSON lines under yyyy/MM/dd of the report date, at most ``ROWS_PER_FILE`` rows a file."""
+def write_flash(rows: DataFrame, rejects: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Gzip JSON lines under yyyy/MM/dd of the report date, at most ``rows_per_file`` rows a file;
+    rejected lines and files with their reason beside them."""
     (rows.withColumn("yyyy", F.date_format("report_date", "yyyy"))
      .withColumn("MM", F.date_format("report_date", "MM")).withColumn("dd", F.date_format("report_date", "dd"))
-     .write.mode("append").option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE)
+     .write.mode("append").option("compression", "gzip").option("maxRecordsPerFile", rows_per_file)
      .option("ignoreNullFields", "false").partitionBy("yyyy", "MM", "dd").json(f"{root}/report"))
     rejects.write.mode("append").json(f"{root}/rejects")
 
 
+def run_flash_load(files: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """The flash load: stack every flash CSV of ``files`` and write report rows and rejects."""
+    rows, rejects = parse_flash_files(files)
+    write_flash(rows, rejects, root, rows_per_file)
+
+
 def flash_site_daily(rows: DataFrame) -> DataFrame:
     """Per report day and facility: rows and the sum of each flash metric."""
     types = dict(FLASH_COLUMNS)

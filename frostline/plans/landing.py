@@ -332,6 +332,15 @@ def write_silver(parsed: DataFrame, root: str) -> None:
      .option("ignoreNullFields", "false").partitionBy(*SILVER_PARTITIONS).json(root))
 
 
+def run_xml_ingest(files: DataFrame, root: str) -> None:
+    """The XML ingest of a batch of landing files: outcomes and envelopes written in one job.
+
+    Per-outcome file counts come from the stored outcomes (``outcome_counts``);
+    source files are never moved or deleted.
+    """
+    write_silver(parse_landing(files), root)
+
+
 def stored_envelopes(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/record={SILVER_ENVELOPE}"
     return spark.read.option("basePath", path).json(path)

@@ -82,3 +82,20 @@ def test_flash_site_daily_sums_report(spark, flash_dir):
     report = FL.flash_report_job(spark, flash_dir)
     daily = FL.flash_site_daily(report).collect()
     assert sum(r.n_rows for r in daily) == report.count()
+
+
+def test_flash_load_writes_dated_gzip_files(spark, flash_dir):
+    import glob
+    import gzip
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="flash-load-")
+    files = spark.read.parquet(table_path(flash_dir, "flash_files"))
+    FL.run_flash_load(files, root, rows_per_file=50)
+    parts = glob.glob(f"{root}/report/yyyy=*/MM=*/dd=*/*.json.gz")
+    assert parts
+    counts = [sum(1 for _ in gzip.open(p)) for p in parts]
+    assert max(counts) <= 50
+    assert sum(counts) == FL.flash_report(files).count()
+    rejects = spark.read.json(f"{root}/rejects")
+    assert rejects.where("reason is null").count() == 0
