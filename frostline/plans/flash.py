@@ -171,6 +171,7 @@ def write_flash(rows: DataFrame, rejects: DataFrame, root: str, rows_per_file: i
     rejected lines and files with their reason beside them."""
     (rows.withColumn("yyyy", F.date_format("report_date", "yyyy"))
      .withColumn("MM", F.date_format("report_date", "MM")).withColumn("dd", F.date_format("report_date", "dd"))
+     .hint("rebalance", "yyyy", "MM", "dd")
      .write.mode("append").option("compression", "gzip").option("maxRecordsPerFile", rows_per_file)
      .option("ignoreNullFields", "false").partitionBy("yyyy", "MM", "dd").json(f"{root}/report"))
     rejects.write.mode("append").json(f"{root}/rejects")

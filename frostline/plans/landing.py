@@ -328,7 +328,8 @@ def write_silver(parsed: DataFrame, root: str) -> None:
     One write means the Python parse runs once; outcomes are counted from it
     with ``outcome_counts`` on the stored rows.
     """
-    (silver_layout(silver_records(parsed)).write.mode("append").option("compression", "gzip")
+    (silver_layout(silver_records(parsed)).hint("rebalance", *SILVER_PARTITIONS)
+     .write.mode("append").option("compression", "gzip")
      .option("ignoreNullFields", "false").partitionBy(*SILVER_PARTITIONS).json(root))
 
 
