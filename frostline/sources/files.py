@@ -21,23 +21,36 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None, header:
     return reader.csv(path)
 
 
-def scan_csv_by_header(spark: SparkSession, paths: list[str], encoding: str = "ISO-8859-1") -> DataFrame:
+def scan_csv_by_header(spark: SparkSession, paths: list[str] | str, encoding: str = "ISO-8859-1",
+                       max_columns: int = 64) -> DataFrame:
     """Many CSV files whose headers differ in order or case, aligned by column name.
 
     Spark's CSV reader binds columns by position across files, which would
-    swap values when headers differ, so files are read per distinct header line
-    (one read per header, not per file) and stacked by name.
+    swap values when headers differ.  Here every file is read whole, split into
+    lines and parsed with ``from_csv``; each data line binds its fields through
+    its own file's header.  Only the set of distinct column names (not files or
+    rows) is brought to the driver, to fix the output schema.  All columns are
+    text; missing ones are null.
     """
-    firsts = (spark.read.format("text").option("encoding", encoding).load(paths)
-              .select(F.col("value").alias("header"), F.input_file_name().alias("path"))
-              .groupBy("path").agg(F.first("header").alias("header")))
-    groups = firsts.groupBy(F.lower("header").alias("h")).agg(F.collect_list("path").alias("paths")).collect()
-    frames = [spark.read.option("header", True).option("encoding", encoding).csv(g["paths"]) for g in groups]
-    frames = [f.toDF(*[c.lower() for c in f.columns]) for f in frames]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    files = spark.read.format("binaryFile").load(paths)
+    wide = ", ".join(f"c{i} string" for i in range(max_columns))
+    opts = {"quote": '"', "escape": '"'}
+    text = files.select("path", F.decode("content", encoding).alias("text"))
+    lines = text.select("path", F.posexplode(F.split("text", r"\r\n|\n|\r")).alias("n", "line")).where(
+        F.length("line") > 0)
+    parsed = lines.withColumn("_csv", F.from_csv("line", wide, opts))
+    parsed = parsed.withColumn("fields", F.array(*[F.col("_csv")[f"c{i}"] for i in range(max_columns)]))
+    header = parsed.where(F.col("n") == 0).select(
+        "path", F.transform("fields", lambda h: F.lower(F.trim(h))).alias("header"))
+    data = parsed.where(F.col("n") > 0).select("path", "fields").join(header, "path")
+    names = [r["name"] for r in header.select(F.explode("header").alias("name")).where(
+        F.col("name").isNotNull() & (F.col("name") != "")).distinct().orderBy("name").collect()]
+
+    def pick(name: str):
+        pos = F.array_position("header", F.lit(name))
+        return F.when(pos > 0, F.element_at("fields", pos.cast("int"))).alias(name)
+
+    return data.select(*[pick(n) for n in names])
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
