@@ -101,7 +101,7 @@ def adjustment_units_by_document_job(spark: SparkSession, base_dir: str) -> Data
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# What the jobs return, stated in SQL (DuckDB dialect, tables as views under their names).
 
 HEADER_LINE_RECONCILE_SQL = """
 WITH h AS (SELECT source_system_code, facility_id, internal_id AS document_id, COUNT(*) AS n

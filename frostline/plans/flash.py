@@ -210,7 +210,7 @@ def flash_site_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# What the jobs return, stated in SQL (DuckDB dialect, tables as views under their names).
 
 ROUTE_FLASH_FILES_SQL = """
 WITH f AS (SELECT path, string_split(path, '/')[-1] AS name FROM flash_files),

@@ -589,7 +589,7 @@ def kpi_item_count_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# What the jobs return, stated in SQL (DuckDB dialect, tables as views under their names);
 # what the jobs above return; the tests compare each job with its statement.
 
 _FACTS_FROM_SQL = """
@@ -699,7 +699,7 @@ WHERE g.is_total OR c.customer_id IS NOT NULL
 
 
 def daily_kpis_sql(facts: str = "inventory_consolidated") -> str:
-    """Reference SQL of ``kpi_daily`` over the fact relation ``facts``."""
+    """SQL statement of what ``kpi_daily`` returns over the fact relation ``facts``."""
     return DAILY_KPIS_FROM_SQL.replace("{facts_sql}", _FACTS_FROM_SQL.format(facts=facts))
 
 

@@ -439,7 +439,7 @@ def manual_kpi_flat_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# What the jobs return, stated in SQL (DuckDB dialect, tables as views under their names).
 
 def _alias_case(col: str) -> str:
     whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in FILE_TYPE_ALIASES.items())

@@ -139,7 +139,7 @@ def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# What the jobs return, stated in SQL (DuckDB dialect, tables as views under their names).
 
 INVENTORY_MEASURE_PROFILE_SQL = """
 SELECT ref_type, COUNT(*) AS n_rows, COUNT(units) AS n_units, AVG(CAST(units AS DOUBLE)) AS mean_units,

@@ -1,4 +1,4 @@
-"""Comparison helpers: a Spark result against reference SQL run by DuckDB.
+"""Comparison helpers: a Spark result against a SQL statement of the expected rows, run by DuckDB.
 
 Used by the test suite; kept in the package so any user of a job can check a
 change against its statement the same way.
@@ -13,7 +13,7 @@ import os
 
 import pandas as pd
 
-# Tables a reference statement may read, registered as DuckDB views.
+# Tables such a statement may read, registered as DuckDB views.
 TABLE_NAMES = [
     "inventory_consolidated", "document_hdr", "document_dtl", "inventory_transaction", "customerinfo",
     "facilityinfo", "cfg_customer_settings", "location_staging", "location_master", "program_events",

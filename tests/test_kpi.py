@@ -1,4 +1,4 @@
-"""KPI jobs against their reference SQL, on the regular and on the dirty tables."""
+"""KPI jobs against SQL statements of their results, on the regular and on the dirty tables."""
 
 import pytest
 from pyspark.sql import functions as F
