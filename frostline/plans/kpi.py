@@ -589,8 +589,8 @@ def kpi_item_count_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# What the jobs return, stated in SQL (DuckDB dialect, tables as views under their names);
-# what the jobs above return; the tests compare each job with its statement.
+# What the jobs above return, stated in SQL (DuckDB dialect, tables as views under their
+# names); the tests compare each job with its statement.
 
 _FACTS_FROM_SQL = """
     SELECT CAST(actual_rcpt_ship_date AS DATE) AS report_date, source_system_code, facility_id,
