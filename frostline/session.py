@@ -34,6 +34,27 @@ def build_session(master: str | None = None, app_name: str = "frostline",
     return builder.getOrCreate()
 
 
+# Target bytes per shuffle partition and per scan split on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of Parquet with ``total_cores`` task slots.
+
+    Shuffle partitions start at about one per 256 MiB of input (never fewer than
+    three waves of tasks) and AQE coalesces them after each stage; scan splits
+    are 256 MiB; skewed partitions above 1 GiB are split at run time.
+    """
+    shuffle = max(3 * total_cores, input_bytes // PARTITION_BYTES)
+    return {
+        "spark.sql.shuffle.partitions": str(int(shuffle)),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * PARTITION_BYTES),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 * 1024),
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job-owned tables.
 
