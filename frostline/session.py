@@ -36,16 +36,20 @@ def build_session(master: str | None = None, app_name: str = "frostline",
 
 # Target bytes per shuffle partition and per scan split on a cluster.
 PARTITION_BYTES = 256 * 1024 * 1024
+# Upper bound on initial shuffle partitions.
+MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Settings sized for a cluster run over ``input_bytes`` of Parquet with ``total_cores`` task slots.
 
-    Shuffle partitions start at about one per 256 MiB of input (never fewer than
-    three waves of tasks) and AQE coalesces them after each stage; scan splits
-    are 256 MiB; skewed partitions above 1 GiB are split at run time.
+    Jobs partially aggregate before they shuffle, so shuffles carry far less
+    than the input: shuffle partitions start at about one per GiB of input, at
+    least three waves of tasks and at most ``MAX_SHUFFLE_PARTITIONS`` (map x
+    reduce blocks grow with the square), and AQE coalesces small ones and
+    splits skewed ones (above 1 GiB) at run time.  Scan splits are 256 MiB.
     """
-    shuffle = max(3 * total_cores, input_bytes // PARTITION_BYTES)
+    shuffle = min(max(3 * total_cores, input_bytes // (4 * PARTITION_BYTES)), MAX_SHUFFLE_PARTITIONS)
     return {
         "spark.sql.shuffle.partitions": str(int(shuffle)),
         "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
