@@ -339,13 +339,16 @@ def kpi_out_cuts(dtl: DataFrame, hdr: DataFrame, ic: DataFrame) -> DataFrame:
 def with_site_totals(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Add one total row per (day, site) summing the customer rows.
 
-    ``measures`` maps each measure column to its SQL type.  Totals come from
-    the already aggregated customer rows, so the extra aggregate is tiny.
+    ``measures`` maps each measure column to its SQL type.  One grouping-sets
+    aggregate over the already aggregated customer rows yields both levels, so
+    the customer rows are computed once and feed a single branch.
     """
-    customer_rows = rows.withColumn("is_total", F.lit(False))
-    totals = rows.groupBy(*DAY_SITE).agg(*[F.sum(m).cast(t).alias(m) for m, t in measures.items()]).select(
-        *DAY_SITE, F.lit(NO_CUSTOMER).alias("customer_id"), F.lit(True).alias("is_total"), *measures)
-    return customer_rows.select(*TOTAL_KEY, *measures).unionByName(totals)
+    grouped = rows.groupingSets([KEY, DAY_SITE], *DAY_SITE, "customer_id").agg(
+        *[F.sum(m).cast(t).alias(m) for m, t in measures.items()],
+        F.grouping("customer_id").cast("boolean").alias("is_total"))
+    return grouped.select(
+        *DAY_SITE, F.when(F.col("is_total"), F.lit(NO_CUSTOMER)).otherwise(F.col("customer_id")).alias("customer_id"),
+        "is_total", *measures)
 
 
 def kpi_amc_out_cuts(dtl: DataFrame, hdr: DataFrame, ic: DataFrame, cfg: DataFrame,
@@ -475,12 +478,13 @@ def kpi_report(ic, customers, facilities, hdr, dtl, tx, cfg, start_date=None, en
     """
     daily = in_range(kpi_daily(ic, customers, facilities), start_date, end_date)
     lookup = bounded_broadcast(customer_lookup(customers))
-    parts = [daily.select(*TOTAL_KEY, *REPORT_DAILY_COLUMNS, F.lit(True).alias("_daily"))]
+    known = lookup.select(*SITE, "customer_id", F.lit(True).alias("_known"))
+    parts = [daily.select(*TOTAL_KEY, *REPORT_DAILY_COLUMNS)]
     for name, family in kpi_families(ic, hdr, dtl, tx, cfg).items():
         rows = in_range(family, start_date, end_date)
-        known = rows.where(~F.col("is_total")).join(lookup.select(*SITE, "customer_id"), [*SITE, "customer_id"],
-                                                    "left_semi")
-        rows = known.unionByName(rows.where(F.col("is_total")))
+        # one flagged left join keeps totals and known customers without splitting the rows in two
+        rows = (rows.join(known, [*SITE, "customer_id"], "left")
+                .where(F.col("is_total") | F.col("_known").isNotNull()))
         parts.append(rows.select(*TOTAL_KEY, *REPORT_FAMILY_COLUMNS[name]))
     stacked = parts[0]
     for p in parts[1:]:
