@@ -130,13 +130,16 @@ def sink_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def sink_table_append(df: DataFrame, table: str) -> None:
-    """Append to a catalog table, matching columns by name."""
+def sink_table_append(df: DataFrame, table: str, location: str | None = None) -> None:
+    """Append to a catalog table, matching columns by name; a new table is created at ``location``."""
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         df.select(*spark.table(table).columns).write.insertInto(table)
     else:
-        df.write.mode("append").saveAsTable(table)
+        writer = df.write.mode("append").format("parquet")
+        if location:
+            writer = writer.option("path", location)
+        writer.saveAsTable(table)
 
 
 def scan_table(spark: SparkSession, query: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -12,7 +13,8 @@ def _data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app_name="frostline-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -144,3 +144,13 @@ def test_json_paths_and_flatten(spark):
     assert (out.b, out.c) == (7, True)
     nested = spark.createDataFrame([((1, (2,)),)], "s struct<x:int, y:struct<z:int>>")
     assert files.flatten_structs(nested).columns == ["s.x", "s.y.z"]
+
+
+def test_table_append_and_query(spark):
+    root = tempfile.mkdtemp(prefix="table-")
+    first = spark.createDataFrame([(1, "a")], "id int, name string")
+    files.sink_table_append(first, "frostline_append_test", f"{root}/t")
+    files.sink_table_append(spark.createDataFrame([("b", 2)], "name string, id int"), "frostline_append_test")
+    rows = files.scan_table(spark, "SELECT id, name FROM frostline_append_test ORDER BY id").collect()
+    assert [tuple(r) for r in rows] == [(1, "a"), (2, "b")]
+    spark.sql("DROP TABLE frostline_append_test")
