@@ -205,6 +205,11 @@ def flash_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return flash_report(Tables(spark, base_dir).flash_files)
 
 
+def flash_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flash lines and files set aside, with the reason (the side output of the flash load)."""
+    return parse_flash_files(Tables(spark, base_dir).flash_files)[1]
+
+
 def flash_site_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return flash_site_daily(flash_report(Tables(spark, base_dir).flash_files))
 

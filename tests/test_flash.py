@@ -99,3 +99,22 @@ def test_flash_load_writes_dated_gzip_files(spark, flash_dir):
     assert sum(counts) == FL.flash_report(files).count()
     rejects = spark.read.json(f"{root}/rejects")
     assert rejects.where("reason is null").count() == 0
+
+
+def test_flash_rejects_complement_report(spark, flash_dir):
+    raw = pq.read_table(table_path(flash_dir, "flash_files")).to_pylist()
+    rejects = FL.flash_rejects_job(spark, flash_dir).collect()
+    bad_files = {r.path for r in rejects if r.line_no is None}
+    bad_lines = [r for r in rejects if r.line_no is not None]
+    data_lines = 0
+    for f in raw:
+        name = f["path"].split("/")[-1]
+        if not f["path"].endswith(".csv") or not any(m in name for m in FL.KINDS.values()):
+            continue
+        text = f["content"].decode("latin-1")
+        if f["path"] in bad_files:
+            assert not text or text.count('"') % 2
+            continue
+        data_lines += sum(1 for ln in text.replace("\r\n", "\n").replace("\r", "\n").split("\n")[1:] if ln)
+    assert len(bad_lines) + FL.flash_report_job(spark, flash_dir).count() == data_lines
+    assert all(r.reason for r in rejects)
