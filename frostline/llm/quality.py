@@ -24,12 +24,12 @@ from frostline.llm.words import WHITE_SPACE, byte_table, split_words, text_slice
 
 # The classifiers learn from at most so many labelled documents and a pool of so many unlabelled ones.
 MOST_LABELLED, POOL = 20_000, 5_000
-ROUNDS, SURE, MOST_TAUGHT = 3, 0.98, 500
+ROUNDS, SURE, MOST_TAUGHT = 2, 0.98, 500
 HELD_OUT = 4  # every fourth labelled document calibrates
 SLOTS = 1 << 20
 # A feature counts if its share of good and of bad documents differ by so many standard errors.
-LEAST_Z, LEAST_DOCUMENTS = 3.5, 3
-STEPS, RATE, SHRINK = 300, 0.5, 1e-4
+LEAST_Z, LEAST_DOCUMENTS = 4.0, 3
+STEPS, RATE, SHRINK = 80, 0.5, 1e-4
 
 SHORT_BYTES = 128
 CASED_WORDS = byte_table(WHITE_SPACE, lower=False)
