@@ -136,7 +136,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     slots = key_filter(bitmaps, "doc_id")
-    some = in_filter(rows, [F.col("doc_id")], slots).join(bitmaps, "doc_id", "left")
+    # a merge join at every size: few bitmaps would be broadcast, and then the plan changes as the table grows
+    some = in_filter(rows, [F.col("doc_id")], slots).join(bitmaps.hint("merge"), "doc_id", "left")
     rest = in_filter(rows, [F.col("doc_id")], slots, "left_anti").withColumn("keep", F.lit(None).cast("binary"))
     return some.unionByName(rest)
 
