@@ -4,20 +4,26 @@ A byte-level BPE never merges across the space before a word, so a text's ids ar
 those of its words one after the other.  Each distinct word of a batch is encoded
 once by the tokenizer and copied to all its places, which is many times faster than
 encoding running text and gives the same ids.  Texts where a cut at a space might
-matter (runs of white space) are encoded as they are.
+matter (runs of white space) are encoded as they are.  Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct words that a Python worker remembers between batches.
-REMEMBERED_WORDS = 200_000
+from frostline.llm.words import MIX
+
+# Distinct words that a Python worker remembers between batches; with more it starts afresh.
+REMEMBERED_WORDS = 2_000_000
+# Words encoded in one call of the tokenizer.
+CALL_WORDS = 10_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -37,60 +43,89 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a control token's name in a text is ordinary text
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
-
-    def _encoded(self, words: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Ids and first characters for each word."""
-        new = [w for w in words if w not in self.known]
-        fresh = {w: (e.ids, [a for a, _ in e.offsets])
-                 for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False))}
-        found = [fresh.get(w) or self.known[w] for w in words]
-        for w in new[:max(0, REMEMBERED_WORDS - len(self.known))]:
-            self.known[w] = fresh[w]
-        return found
+        self._forget()
+
+    def _forget(self) -> None:
+        """The remembered words by ascending hash: where a word's ids and first characters lie, and how many."""
+        self.keys, self.places, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids, self.chars = np.empty(0, np.uint32), np.empty(0, np.int32)
+
+    def _add(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode ``words`` and append their ids; returns where each word's ids lie and how many they are."""
+        ids, chars, counts = [self.ids], [self.chars], []
+        for i in range(0, len(words), CALL_WORDS):
+            done = self.tokenizer.encode_batch(words[i:i + CALL_WORDS], add_special_tokens=False)
+            lists = [e.ids for e in done]
+            counts += map(len, lists)
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            chars.append(np.fromiter((a for e in done for a, _ in e.offsets), np.int32))
+        counts = np.array(counts, np.int64)
+        places = np.cumsum(counts) - counts + len(self.ids)
+        self.ids, self.chars = np.concatenate(ids), np.concatenate(chars)
+        return places, counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of ``texts`` (null: empty), each id's first character in its text, where each text's ids start."""
+        if len(self.keys) > REMEMBERED_WORDS or len(self.ids) > 8 * REMEMBERED_WORDS:
+            self._forget()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        lists = pc.split_pattern(texts, " ")
+        # a line break becomes a word of its own; neither it nor the word after it has a space before it
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
         starts = lists.offsets.to_numpy().astype(np.int64)
         starts -= starts[0]
         coded = lists.flatten().dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        distinct = coded.dictionary.to_pylist()
-        chars = pc.utf8_length(coded.dictionary).to_numpy(zero_copy_only=False).astype(np.int64)
+        distinct = np.asarray(coded.dictionary.to_pandas(), dtype=object)
+        sizes = pc.utf8_length(coded.dictionary).to_numpy(zero_copy_only=False).astype(np.int64)
 
-        # a cut before a space is sure where the character before it isn't white space
-        unsure = np.array([not w or w[-1].isspace() for w in distinct], bool)[codes]
+        is_break = np.array([w == "\n" for w in distinct], bool)
+        breaks = is_break[codes]
+        after_break = np.append(False, breaks[:-1])[:len(codes)]
         last = np.zeros(len(codes), bool)
         last[starts[1:] - 1] = True
-        at = np.cumsum(np.concatenate([[0], unsure & ~last]))
-        whole = np.flatnonzero(at[starts[1:]] > at[starts[:-1]])
-
-        spaced = np.ones(len(codes), np.int64)  # all words but a text's first have a space before them
+        after_break[starts[:-1]] = False
+        # a cut at a space or line break is sure where the characters around the white space aren't white space
+        open_end = (np.array([not w or w[-1].isspace() for w in distinct], bool) & ~is_break)[codes] & ~last
+        open_start = np.array([not w or w[0].isspace() for w in distinct], bool)[codes] & after_break
+        unsure = np.cumsum(np.append(0, open_end | (open_start & ~(last & (sizes[codes] == 0)))))
+        whole = np.flatnonzero(unsure[starts[1:]] > unsure[starts[:-1]])
+
+        spaced = (~breaks & ~after_break).astype(np.int64)
         spaced[starts[:-1]] = 0
-        piece_chars = chars[codes] + spaced
-        begins = np.cumsum(piece_chars) - piece_chars
+        begins = np.cumsum(sizes[codes] + spaced) - sizes[codes] - spaced
         begins -= np.repeat(begins[starts[:-1]], np.diff(starts))
-        used, pieces = np.unique(codes * 2 + spaced, return_inverse=True)
-        words = [" " + distinct[k >> 1] if k & 1 else distinct[k >> 1] for k in used.tolist()]
 
-        if len(whole):  # such a text is one piece
-            raw = texts.take(pa.array(whole)).to_pylist()
+        if len(whole):  # such a text is encoded as it is, in the place of its first word
+            raw_places, raw_counts = self._add(texts.take(pa.array(whole)).to_pylist())
             keep = np.ones(len(codes), bool)
-            for k, i in enumerate(whole.tolist()):
-                keep[starts[i] + 1:starts[i + 1]] = False
-                pieces[starts[i]] = len(words) + k
-            words += raw
-            starts = np.concatenate([[0], np.cumsum(keep)])[starts]
-            pieces, begins = pieces[keep], begins[keep]
-
-        found = self._encoded(words)
-        counts = np.array([len(ids) for ids, _ in found], np.int64)
-        ids = np.fromiter((i for x, _ in found for i in x), np.uint32, counts.sum())
-        firsts = np.fromiter((i for _, x in found for i in x), np.int64, counts.sum())
-        offsets = np.cumsum(counts) - counts
-        each = counts[pieces]
-        ends = np.cumsum(each)
-        source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(offsets[pieces] - (ends - each), each)
-        return ids[source], firsts[source] + np.repeat(begins, each), np.concatenate([[0], ends])[starts]
+            for a, b in zip(starts[whole].tolist(), starts[whole + 1].tolist()):
+                keep[a + 1:b] = False
+            heads = np.cumsum(keep)[starts[whole]] - 1
+            starts = np.append(0, np.cumsum(keep))[starts]
+            codes, spaced, begins = codes[keep], spaced[keep], begins[keep]
+            codes[heads] = 0
+        used, pieces = np.unique(codes * 2 + spaced, return_inverse=True)
+        places, counts = self._looked_up(distinct, used)
+        places, counts = places[pieces], counts[pieces]
+        if len(whole):
+            places[heads], counts[heads] = raw_places, raw_counts
+        ends = np.cumsum(counts)
+        source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(places - ends + counts, counts)
+        return self.ids[source], self.chars[source] + np.repeat(begins, counts), np.append(0, ends)[starts]
+
+    def _looked_up(self, distinct: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of the words ``used`` lie (twice a word's number, and 1 more with a space before it)."""
+        hashes = pd.util.hash_array(distinct, categorize=False)[used >> 1]
+        keys = (hashes ^ (used & 1).astype(np.uint64)) * MIX
+        at = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != keys[inside]
+        new = np.flatnonzero(new)
+        new = new[np.argsort(keys[new])]
+        places, counts = self._add([" " + distinct[k >> 1] if k & 1 else distinct[k >> 1] for k in used[new].tolist()])
+        self.keys, self.places, self.counts = (
+            np.insert(old, at[new], more) for old, more in
+            ((self.keys, keys[new]), (self.places, places), (self.counts, counts)))
+        at = np.searchsorted(self.keys, keys)
+        return self.places[at], self.counts[at]
