@@ -36,18 +36,28 @@ BLOCK_SCHEMA = ("block_no long, n_ids long, doc_ids binary, doc_lengths binary,
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
-    """doc_id, ids: the little-endian 32-bit token ids of each whole text (null: empty), ``end_id`` after them."""
+    """doc_id, n_ids, ids: the token ids of each whole text (null: empty), ``end_id`` after them.
+
+    Ids are little-endian numbers of two bytes if the vocabulary allows it, else of four.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        width = 2 if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4
+        for batch in text_slices(batches, max_bytes=4 << 20):
             ids, _, starts = encoder(tokenizer).encode(batch.column("text"))
-            ids = np.insert(ids, starts[1:], end_id).astype("<u4")
-            ends = (starts + np.arange(len(starts))) * 4
+            ids = np.insert(ids, starts[1:], end_id).astype(f"<u{width}")
+            ends = starts + np.arange(len(starts))
             values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch),
-                                                      [None, pa.py_buffer(ends), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values.cast(pa.binary())], ["doc_id", "ids"])
+                                                      [None, pa.py_buffer(ends * width), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends)), values.cast(pa.binary())],
+                                             ["doc_id", "n_ids", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_ids long, ids binary")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+def id_array(n_ids: int, ids: pa.Scalar) -> np.ndarray:
+    buffer = ids.as_buffer()
+    return np.frombuffer(buffer, f"<u{buffer.size // n_ids}")
 
 
 def id_frequencies(encoded: DataFrame) -> DataFrame:
@@ -56,15 +66,15 @@ def id_frequencies(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+            for n_ids, ids in zip(batch.column("n_ids").to_pylist(), batch.column("ids")):
+                found = np.bincount(id_array(n_ids, ids))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[:len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
-    counts = encoded.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = encoded.select("n_ids", "ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     rows = counts.orderBy("token").toPandas()  # no more rows than the vocabulary
     rows["freq"] = quantised(rows["n"].to_numpy()).astype(np.int64) if len(rows) else []
     return encoded.sparkSession.createDataFrame(rows[["token", "freq"]].astype("int64"), "token long, freq long")
@@ -105,11 +115,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                                               [c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
         for batch in batches:
-            for range_no, doc_id, ids in zip(*(batch.column(c) for c in ("range_no", "doc_id", "ids"))):
+            numbers = (batch.column(c).to_pylist() for c in ("range_no", "doc_id", "n_ids"))
+            for range_no, doc_id, n_ids, ids in zip(*numbers, batch.column("ids")):
                 if block_no is None:
-                    block_no = range_no.as_py() * RANGE_BLOCKS
-                docs_in.append(doc_id.as_py())
-                ids_in.append(np.frombuffer(ids.as_py(), "<u4"))
+                    block_no = range_no * RANGE_BLOCKS
+                docs_in.append(doc_id)
+                ids_in.append(id_array(n_ids, ids).astype("<u4"))
                 n += len(ids_in[-1])
                 if n >= BLOCK_IDS:
                     yield block()
