@@ -112,7 +112,7 @@ def mix_slots(spark: SparkSession, plan: pd.DataFrame, seed: int = SEED) -> Data
                 ["shard", "source_no", "block_no"])
 
     kinds = "shard long, source_no long, n_blocks long, first long, n long"
-    slots = spark.createDataFrame(runs.astype("int64"), kinds).repartition("shard", "source_no").select(
+    slots = spark.createDataFrame(runs.astype("int64"), kinds).repartition(len(counts), "shard").select(
         "shard", "source_no", "n_blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
     return slots.mapInArrow(run, "shard long, source_no long, block_no long")
 
@@ -144,7 +144,8 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     parts = placed.withColumn("block_no", block).select("doc_id", "source_no", "block_no", first.alias("first"),
                                                         (last - first).alias("n"))
     taken = mix_slots(spark, plan, seed).groupBy("source_no", "block_no").agg(F.count("*").alias("times"))
-    return numbered, parts.join(taken, ["source_no", "block_no"]).select("doc_id", "block_no", "first", "n", "times")
+    # both sides grow with the documents, so neither is broadcast
+    return numbered, parts.join(taken.hint("merge"), ["source_no", "block_no"]).select("doc_id", "block_no", "first", "n", "times")
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,12 +163,14 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     """
     _, pieces = mix_documents(docs)
     parts = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "n", "times"))).alias("parts"))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    most = F.array_max(F.col("parts.times"))
-    turn = F.transform(F.sequence(F.lit(1).cast("long"), most), lambda k: F.array_join(F.flatten(F.transform(
-        F.filter("parts", lambda p: p["times"] >= k),
-        lambda p: F.slice("words", (p["first"] + 1).cast("int"), p["n"].cast("int")))), " "))
-    columns = {"text": F.array_join(turn, "\n")}
-    mixed = docs.join(parts, "doc_id").withColumn("words", words).withColumns(columns).drop("words", "parts")
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        if "n_chars" in docs.columns else mixed
+    # the input's columns travel as one, so that their names can't clash with those used here
+    rows = docs.select(F.struct("*").alias("row")).join(parts, F.col("row.doc_id") == F.col("doc_id"))
+    rows = rows.withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)))
+    # the words of all blocks that are taken once, then those of the blocks that are taken twice, and so on
+    turn = F.transform(F.sequence(F.lit(1).cast("long"), F.array_max("parts.times")), lambda k: F.array_join(
+        F.flatten(F.transform(F.filter("parts", lambda p: p["times"] >= k), lambda p: F.slice(
+            "words", (p["first"] + 1).cast("int"), p["n"].cast("int")))), " "))
+    mixed = rows.withColumn("mixed", F.array_join(turn, "\n"))
+    new = {"text": F.col("mixed"), "n_chars": F.length("mixed")}
+    return mixed.select(*[(new[f.name].cast(f.dataType) if f.name in new else F.col(f"row.`{f.name}`")).alias(f.name)
+                          for f in docs.schema])
