@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import workbooks
 from frostline.operators.frames import conform_schema, stamp_audit
+from frostline.sources.tables import Tables
 
 # Workbook header (matched lower-cased) and the commitments table column it fills.
 COLUMN_MAPPING = [
@@ -49,6 +50,8 @@ HEADER_SKIP_ROWS = 4
 ROUTED_ROOT = "fixed_commitments/Raw_files/"
 SKIP_MARKERS = ["loaded/", "Raw_files/"]
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Audit stamp of the job over stored tables, so that reruns agree; appends are stamped with the current time.
+AS_OF = dt.datetime(2026, 12, 2)
 
 
 def table_schema() -> str:
@@ -154,3 +157,15 @@ def load_newest_commitments(files: DataFrame, as_of) -> DataFrame:
 def append_commitments(files: DataFrame, table_path: str, as_of=None) -> None:
     clock = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     load_newest_commitments(files, clock).write.mode("append").parquet(table_path)
+
+
+# ----------------------------------------------------------------------------
+# Jobs over a folder of tables.
+
+def route_workbooks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return route_workbooks(Tables(spark, base_dir).commitment_files)
+
+
+def commitments_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows that the newest workbook adds to the commitments table."""
+    return load_newest_commitments(Tables(spark, base_dir).commitment_files, AS_OF)

@@ -34,9 +34,12 @@ KINDS = {"INV": "_INV_", "IN": "_IN_", "OUT": "_OUT_"}
 # Inventory files name the gross weight unit this way.
 INV_RENAMES = {"current_gross_weight_uom": "uoms_weight_uom"}
 REPORT_DATE_FORMAT = "yyyyMMdd"
-RECEIPT_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Widest header a flash file may have.
-MAX_CSV_COLUMNS = 64
+RECEIPT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# A CSV field: quoted (a doubled quote stands for one; commas and line breaks may be inside) or plain.  Only a
+# quote at its start makes a field quoted, so an inch mark inside a text is an ordinary character.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+CSV_FIELD = rf'(?:{QUOTED_FIELD}[^,\r\n]*+|[^,\r\n]*+)'
+LINE_BREAK = r"(?:\r\n|\n|\r)"
 # Rows per written JSON file.
 ROWS_PER_FILE = 100_000
 # Where incoming and routed flash files live.
@@ -94,25 +97,30 @@ def latest_flash_file(files: DataFrame) -> DataFrame:
     return best.select("kind", "b.path", "b.modification_time")
 
 
-_WIDE = ", ".join(f"c{i} string" for i in range(MAX_CSV_COLUMNS))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+def csv_records(text: Column) -> Column:
+    """The lines of a CSV text; line breaks inside quoted fields don't end one."""
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(f"{LINE_BREAK}({CSV_FIELD}(?:,{CSV_FIELD})*+)"), F.lit(1))
 
 
-def _split_csv(df: DataFrame, line: str, out: str) -> DataFrame:
-    """Add ``out``: the fields of CSV line ``line`` as an array of strings.
+def csv_fields(record: Column) -> Column:
+    """The values of a CSV line, however many it has."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), F.lit(1))
+    inside = lambda f: F.replace(F.regexp_replace(f, r'^"|"(?=[^"]*$)', ""), F.lit('""'), F.lit('"'))
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), inside(f)).otherwise(f))
 
-    The line is parsed once into a struct column and the array is built from
-    that column in the next projection, so the parser runs once per line.
-    """
-    parsed = df.withColumn("_csv", F.from_csv(F.col(line), _WIDE, _CSV_OPTIONS))
-    return parsed.withColumn(out, F.array(*[F.col("_csv")[f"c{i}"] for i in range(MAX_CSV_COLUMNS)])).drop("_csv")
+
+def open_quote(text: Column) -> Column:
+    """Whether a field opens a quote that never closes, as in a file that was cut short."""
+    fields = F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(f"(?:{LINE_BREAK}|,)({CSV_FIELD})"), F.lit(1))
+    return F.exists(fields, lambda f: f.startswith('"') & ~f.rlike(f"^{QUOTED_FIELD}"))
 
 
 def _typed(raw: Column, sql_type: str) -> Column:
     if sql_type == "date":
         return F.try_to_date(raw, REPORT_DATE_FORMAT)
     if sql_type == "timestamp_ntz":
-        return F.try_to_timestamp(raw, F.lit(RECEIPT_DATE_FORMAT)).cast("timestamp_ntz")
+        # straight to a time without a zone: the session's zone may lack some of its hours
+        return F.when(raw.rlike(RECEIPT_DATE_PATTERN), raw.try_cast("timestamp_ntz"))
     if sql_type == "double":
         return F.regexp_replace(raw, ",", ".").try_cast("double")
     if sql_type == "bigint":
@@ -129,23 +137,20 @@ def parse_flash_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cands = flash_candidates(files).select(
         "path", "kind", F.decode(F.col("content"), "ISO-8859-1").alias("text"))
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
     file_reason = (F.when(F.length("text") == 0, F.lit("empty file"))
-                   .when(quotes % 2 != 0, F.lit("unterminated quote")))
+                   .when(open_quote(F.col("text")), F.lit("unterminated quote")))
     checked = cands.withColumn("file_reason", file_reason)
     bad_files = checked.where(F.col("file_reason").isNotNull()).select(
         "path", F.lit(None).cast("int").alias("line_no"), F.col("file_reason").alias("reason"))
-    lines = (checked.where(F.col("file_reason").isNull())
-             .select("path", "kind", F.posexplode(F.split("text", r"\r\n|\n|\r", -1)).alias("line_no", "line")))
-    header = _split_csv(lines.where(F.col("line_no") == 0), "line", "fields").select(
-        "path", F.transform("fields", lambda h: F.lower(h)).alias("header"))
-    body = _split_csv(lines.where((F.col("line_no") > 0) & (F.length("line") > 0)), "line", "v")
-    data = body.join(header, "path").select("path", "kind", "line_no", "v", "header")
+    records = checked.where(F.col("file_reason").isNull()).withColumn("records", csv_records(F.col("text")))
+    header = F.transform(csv_fields(F.get("records", 0)), lambda h: F.lower(h))
+    data = (records.select("path", "kind", header.alias("header"), F.posexplode("records").alias("line_no", "line"))
+            .where((F.col("line_no") > 0) & (F.length("line") > 0)).withColumn("v", csv_fields(F.col("line"))))
 
     def raw_value(name: str) -> Column:
         lookup = F.when(F.col("kind") == "INV", F.lit(INV_RENAMES.get(name, name))).otherwise(F.lit(name))
         pos = F.array_position(F.col("header"), lookup)
-        value = F.when(pos > 0, F.element_at(F.col("v"), pos.cast("int")))
+        value = F.when(pos > 0, F.get("v", (pos - 1).cast("int")))
         return F.when(value != "", value)
 
     raw = data.select("path", "line_no", *[raw_value(n).alias(f"{n}_raw") for n, _ in FLASH_COLUMNS])

@@ -306,8 +306,14 @@ def chunk_nested(env: DataFrame, limit: int = OVERSIZE_BYTES) -> DataFrame:
     return small.unionByName(big)
 
 
-def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("n_files"))
+def outcome_counts(files: DataFrame) -> DataFrame:
+    """Files and bytes per day, site, document type and ingest outcome; each file counts once."""
+    facts = files.select("path", F.to_date(F.col("modification_time").cast("timestamp_ntz")).alias("day"), "length",
+                         *manifest_columns())
+    outcomes = xml_to_silver(files)[0].select("path", "status")
+    return (facts.join(outcomes, "path")
+            .groupBy("day", "source_system_code", "facility_id", "file_type", "status")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("n_bytes")))
 
 
 def silver_layout(records: DataFrame) -> DataFrame:
@@ -326,7 +332,7 @@ def write_silver(parsed: DataFrame, root: str) -> None:
     ``record=<outcome|envelope>/file_type=<type>/yyyy/MM/dd``.
 
     One write means the Python parse runs once; outcomes are counted from it
-    with ``outcome_counts`` on the stored rows.
+    from the stored rows.
     """
     (silver_layout(silver_records(parsed)).hint("rebalance", *SILVER_PARTITIONS)
      .write.mode("append").option("compression", "gzip")
@@ -336,8 +342,7 @@ def write_silver(parsed: DataFrame, root: str) -> None:
 def run_xml_ingest(files: DataFrame, root: str) -> None:
     """The XML ingest of a batch of landing files: outcomes and envelopes written in one job.
 
-    Per-outcome file counts come from the stored outcomes (``outcome_counts``);
-    source files are never moved or deleted.
+    Source files are never moved or deleted.
     """
     write_silver(parse_landing(files), root)
 
@@ -423,6 +428,10 @@ def xml_to_silver_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return outcomes
 
 
+def outcome_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcome_counts(Tables(spark, base_dir).landing_files)
+
+
 def chunk_nested_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the landing table, store the envelopes, then re-split the stored oversize ones."""
     root = f"{work_dir(spark)}/nested-{uuid.uuid4().hex}"

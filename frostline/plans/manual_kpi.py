@@ -51,12 +51,15 @@ def reload_manual_kpis(table: VersionedTable, files: DataFrame, report_dates: li
     """Replace the given report dates (default: every date in the files) in the manual KPI table."""
     fresh = newest_file_rows(manual_kpi_rows(landing.parse_landing(files)))
     if report_dates is not None:
-        fresh = fresh.where(F.col("report_date").isin([F.lit(d).cast("date") for d in report_dates]))
         in_slice = F.col("report_date").isin([F.lit(d).cast("date") for d in report_dates])
-    else:
-        in_slice = F.lit(True)
+        fresh = fresh.where(in_slice)
     current = table.read(fresh.schema) if table.exists() else fresh.limit(0)
-    table.write(replace_slice(current, fresh, in_slice))
+    if report_dates is None:
+        dates = fresh.select(F.col("report_date").alias("loaded_date")).distinct()
+        kept = current.join(dates, F.col("report_date").eqNullSafe(F.col("loaded_date")), "left_anti")
+        table.write(kept.unionByName(fresh))
+    else:
+        table.write(replace_slice(current, fresh, in_slice))
     return table.read()
 
 

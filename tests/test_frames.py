@@ -10,18 +10,12 @@ from frostline.operators import frames as fr
 from frostline.sources import files
 
 
-def _people(spark):
-    # made-up people and ages, ids 1,2,3,6 and 1,2,4,5
-    people = spark.createDataFrame([(1, "Ann"), (2, "Bo"), (3, "Cy"), (6, "Di")], "id long, name string")
-    ages = spark.createDataFrame([(1, 30), (2, 40), (4, 50), (5, 60)], "id long, age long")
-    return people, ages
-
-
 def test_join_kinds_row_counts(spark):
-    people, ages = _people(spark)
-    counts = {how: fr.join(people, ages, "id", how).count()
+    sites = spark.createDataFrame([("F10", "frozen"), ("F11", "cooler"), ("F12", "dry")], "site string, kind string")
+    stock = spark.createDataFrame([("F10", 5), ("F12", 7), ("F12", 1), ("F20", 2)], "site string, pallets int")
+    counts = {how: fr.join(sites, stock, "site", how).count()
               for how in ("inner", "left", "right", "full", "semi", "anti")}
-    assert counts == {"inner": 2, "left": 4, "right": 4, "full": 6, "semi": 2, "anti": 2}
+    assert counts == {"inner": 3, "left": 4, "right": 4, "full": 5, "semi": 2, "anti": 1}
 
 
 def test_join_newer_than_and_group_max(spark):
@@ -69,9 +63,9 @@ def test_rename_drop_unnamed_and_audit(spark):
 
 
 def test_aggregates(spark):
-    pairs = spark.createDataFrame([(20, 2000), (25, 3000), (20, 5000), (30, 4000), (25, 2000)], "key int, value int")
-    got = {r.key: (r["values"], r.total) for r in fr.reduce_by_key(pairs, "key", "value").collect()}
-    assert got == {20: ([2000, 5000], 7000), 25: ([2000, 3000], 5000), 30: ([4000], 4000)}
+    moves = spark.createDataFrame([("L1", 4), ("L2", -1), ("L1", 6), ("L1", 1)], "key string, value int")
+    got = {r.key: (r["values"], r.total) for r in fr.reduce_by_key(moves, "key", "value").collect()}
+    assert got == {"L1": ([1, 4, 6], 11), "L2": ([-1], -1)}
     facts = spark.createDataFrame([("s", "c1", "A", 1), ("s", "c1", "B", None), ("s", "c2", "A", 5)],
                                   "site string, cust string, kind string, v int")
     sums = {r.cust: (r.a, r.b) for r in fr.conditional_sums(facts, ["cust"], "kind", {"a": "A", "b": "B"},
@@ -106,8 +100,8 @@ def test_flat_maps(spark):
     assert [r.word for r in fr.flat_map_words(df, "t").collect()] == ["big", "data", "", "big"]
     assert [r.char for r in fr.flat_map_chars(spark.createDataFrame([("abc",)], "t string"), "t").collect()] == [
         "a", "b", "c"]
-    nested = spark.createDataFrame([([1, 2, 3, 4],), ([6, 8, 9, 7, 5],), ([12, 13, 14],)], "v array<int>")
-    assert [r.value for r in fr.flatten_filtered(nested, "v", lambda x: x % 2 == 0).collect()] == [2, 4, 6, 8, 12, 14]
+    nested = spark.createDataFrame([([3, 12],), ([],), ([8, 15, 40],)], "v array<int>")
+    assert [r.value for r in fr.flatten_filtered(nested, "v", lambda x: x > 10).collect()] == [12, 15, 40]
 
 
 def test_file_round_trips(spark):
