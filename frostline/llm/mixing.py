@@ -9,6 +9,7 @@ uses another permutation, so no block is taken twice before all are taken once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -163,14 +164,23 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     """
     _, pieces = mix_documents(docs)
     parts = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "n", "times"))).alias("parts"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(names, batch.column("row").flatten()))
+            texts = []
+            for text, taken in zip(columns["text"].to_pylist(), batch.column("parts").to_pylist()):
+                words = re.findall(WORD, text)
+                # all blocks that the mix takes, then those that it takes a second time, and so on
+                turns = range(max(p["times"] for p in taken))
+                texts.append("\n".join(" ".join(w for p in taken if p["times"] > k
+                                                for w in words[p["first"]:p["first"] + p["n"]]) for k in turns))
+            columns["text"] = pa.array(texts, pa.string())
+            if "n_chars" in columns:
+                columns["n_chars"] = pa.array(map(len, texts), pa.int64()).cast(columns["n_chars"].type)
+            yield pa.RecordBatch.from_arrays([*columns.values()], names)
+
     # the input's columns travel as one, so that their names can't clash with those used here
+    names = docs.columns
     rows = docs.select(F.struct("*").alias("row")).join(parts, F.col("row.doc_id") == F.col("doc_id"))
-    rows = rows.withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)))
-    # the words of all blocks that are taken once, then those of the blocks that are taken twice, and so on
-    turn = F.transform(F.sequence(F.lit(1).cast("long"), F.array_max("parts.times")), lambda k: F.array_join(
-        F.flatten(F.transform(F.filter("parts", lambda p: p["times"] >= k), lambda p: F.slice(
-            "words", (p["first"] + 1).cast("int"), p["n"].cast("int")))), " "))
-    mixed = rows.withColumn("mixed", F.array_join(turn, "\n"))
-    new = {"text": F.col("mixed"), "n_chars": F.length("mixed")}
-    return mixed.select(*[(new[f.name].cast(f.dataType) if f.name in new else F.col(f"row.`{f.name}`")).alias(f.name)
-                          for f in docs.schema])
+    return rows.select("row", "parts").mapInArrow(run, docs.schema)
