@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,8 @@ GROUPS = 64
 LEAF_POINTS = 32
 # A shard beyond these sizes is cut into blocks, and each pair of blocks is compared in a task of its own.
 SHARD_SHINGLES, SHARD_DOCUMENTS = 2_000_000, 8_192
+# Text that is cut into shingles at once, in bytes, and sets that are verified at once: what a task holds beside its sets.
+SLICE_BYTES, VERIFIED_SETS = 2 << 20, 512
 
 FACTORS = np.random.default_rng(7).integers(1 << 62, (1 << 64) - 1, BANDS * BAND_HASHES, np.uint64) | np.uint64(1)
 FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
@@ -40,7 +41,7 @@ def shingle_features(docs: DataFrame) -> DataFrame:
     """For each document its number of shingles, a 128-bit hash of their set, and a hash of each band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
             counts = np.array([len(s) for s in sets], np.int64)
             full = np.flatnonzero(counts)
@@ -70,10 +71,10 @@ class CountTree:
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets], np.int64)
-        group = np.concatenate(sets) >> np.uint64(64 - (GROUPS - 1).bit_length())
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
-        self.points = np.bincount(owner * GROUPS + group.astype(np.int64),
-                                  minlength=len(sets) * GROUPS).reshape(-1, GROUPS)
+        top_bits = np.uint64(64 - (GROUPS - 1).bit_length())
+        self.points = np.empty((len(sets), GROUPS), np.int32)
+        for point, shingles in zip(self.points, sets):
+            point[:] = np.bincount((shingles >> top_bits).astype(np.int64), minlength=GROUPS)
         self.leaves = self._packed(np.argsort(self.sizes, kind="stable"))
         self.corners = np.array([self.points[leaf].max(axis=0) for leaf in self.leaves])
         self.smallest = np.array([self.sizes[leaf].min() for leaf in self.leaves])
@@ -102,18 +103,21 @@ def linking_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect the sets as all links together would: one for each two groups that it joins."""
     tree, label, pairs = CountTree(sets), np.arange(len(sets)), []
     for i in range(len(sets)):
-        near = tree.near(i)
-        near = near[label[near] != label[i]]
-        if not len(near):
-            continue
-        both = np.concatenate([sets[j] for j in near])
-        at = np.minimum(np.searchsorted(sets[i], both), len(sets[i]) - 1)
-        sizes = tree.sizes[near]
-        overlap = np.add.reduceat(sets[i][at] == both, np.cumsum(sizes) - sizes, dtype=np.int64)
-        for j in near[7 * overlap >= 3 * (len(sets[i]) + sizes)].tolist():
-            if label[j] != label[i]:
-                label[label == label[j]] = label[i]
-                pairs.append((i, j))
+        candidates = tree.near(i)
+        candidates = candidates[label[candidates] != label[i]]
+        for first in range(0, len(candidates), VERIFIED_SETS):
+            near = candidates[first:first + VERIFIED_SETS]
+            near = near[label[near] != label[i]]
+            if not len(near):
+                continue
+            both = np.concatenate([sets[j] for j in near])
+            at = np.minimum(np.searchsorted(sets[i], both), len(sets[i]) - 1)
+            sizes = tree.sizes[near]
+            overlap = np.add.reduceat(sets[i][at] == both, np.cumsum(sizes) - sizes, dtype=np.int64)
+            for j in near[7 * overlap >= 3 * (len(sets[i]) + sizes)].tolist():
+                if label[j] != label[i]:
+                    label[label == label[j]] = label[i]
+                    pairs.append((i, j))
     return pairs
 
 
@@ -143,24 +147,30 @@ def compared(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Links (a, b) between documents of a shard, enough to connect all that are linked."""
     key = ["shard", "block_a", "block_b"]
 
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["doc_id"].to_numpy()
-        pairs = linking_pairs(shingle_sets(pa.array(rows["text"], pa.large_string()), SHINGLE_WORDS))
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in pairs], columns=["a", "b"], dtype="int64")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting = None  # the last group of a batch may go on in the next one
-        for batch in batches:
-            rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-            groups = [g for _, g in rows.groupby(key, sort=False)]
-            waiting = groups.pop() if groups else None
-            yield pd.concat([links(g) for g in groups] or [pd.DataFrame({"a": [], "b": []}, dtype="int64")])
-        if waiting is not None:
-            yield links(waiting)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, sets = None, [], []  # of the blocks being read, only the sets are kept
+
+        def links() -> pa.RecordBatch:
+            pairs = np.array(linking_pairs(sets) if len(sets) > 1 else [], np.int64).reshape(-1, 2)
+            a, b = np.array(ids, np.int64)[pairs].T
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+            groups = zip(*(batch.column(k).to_pylist() for k in key))
+            for of, doc_id, shingles in zip(groups, batch.column("doc_id").to_pylist(),
+                                            shingle_sets(batch.column("text"), SHINGLE_WORDS)):
+                if of != group:
+                    if ids:
+                        yield links()
+                    group, ids, sets = of, [], []
+                ids.append(doc_id)
+                sets.append(shingles)
+        if ids:
+            yield links()
 
     texts = in_filter(docs.select(F.col("doc_id").cast("long"), "text"), [F.col("doc_id")], key_filter(places, "doc_id"))
     dealt = texts.join(places, "doc_id").repartition(*key).sortWithinPartitions(*key)
-    return dealt.mapInPandas(run, "a long, b long")
+    return dealt.mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
