@@ -48,6 +48,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()  # workers outlive a task and would keep it
 
 
 def translated(texts: pa.Array, table: np.ndarray) -> pa.Array:
