@@ -61,22 +61,25 @@ def detect_encoding(data: bytes) -> tuple[str, str]:
 
     A UTF-16 byte-order mark wins, then the encoding an XML declaration names
     at the start, then UTF-8, windows-1252 and Latin-1 (which accepts any byte).
+    Text that is not valid in its declared encoding keeps that name and is decoded
+    by the first of the others that fits; broken UTF-16 characters are replaced.
     """
     if data[:2] in _UTF16_BOMS:
-        return "UTF-16", data.decode("utf-16")
+        return "UTF-16", data.decode("utf-16", errors="replace")
+    declared = None
     m = _DECLARED.match(data)
     if m:
-        name = m.group(1).decode("ascii").upper()
+        declared = m.group(1).decode("ascii").upper()
         try:
-            return name, data.decode(name)
+            return declared, data.decode(declared)
         except (LookupError, UnicodeDecodeError):
             pass
     for name, codec in (("UTF-8", "utf-8"), ("WINDOWS-1252", "cp1252")):
         try:
-            return name, data.decode(codec)
+            return declared or name, data.decode(codec)
         except UnicodeDecodeError:
             continue
-    return "LATIN-1", data.decode("latin-1")
+    return declared or "LATIN-1", data.decode("latin-1")
 
 
 def _local(tag: str) -> str:

@@ -362,14 +362,21 @@ def stored_outcomes(spark: SparkSession, root: str) -> DataFrame:
 # Flattened records of parsed files.
 
 DOCUMENT_SCHEMA = (
-    "struct<internal_id:string,document_type:string,status:string,customer_id:string,"
-    "document_lines:struct<document_line:array<struct<line_no:string,item_id:string,units:string,"
-    "line_dtls:struct<inventory:array<struct<lpn:string,whse_lot_number:string,units:string,net_weight:string>>>"
+    "struct<internal_id:variant,document_type:variant,status:variant,customer_id:variant,"
+    "document_lines:struct<document_line:array<struct<line_no:variant,item_id:variant,units:variant,"
+    "line_dtls:struct<inventory:array<struct<lpn:variant,whse_lot_number:variant,units:variant,net_weight:variant>>>"
     ">>>>")
 KPI_SCHEMA = (
-    "struct<report_date:string,source_system_code:string,facility_id:string,pallet_capacity:string,"
-    "customer_details:array<struct<customer_id:string,sap_customer_id:string,current_units:string,"
-    "current_pallets:string,inbound_units:string,outbound_units:string,adjustment_units:string>>>")
+    "struct<report_date:variant,source_system_code:variant,facility_id:variant,pallet_capacity:variant,"
+    "customer_details:array<struct<customer_id:variant,sap_customer_id:variant,current_units:variant,"
+    "current_pallets:variant,inbound_units:variant,outbound_units:variant,adjustment_units:variant>>>")
+
+
+def _leaf(name: str) -> Column:
+    """Text of a leaf element; one with attributes is an object that holds it beside them."""
+    value = F.col(name)
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.try_variant_get(value, "$.text", "string")).otherwise(
+        F.try_variant_get(value, "$", "string"))
 
 
 def _records(parsed: DataFrame, file_type: str, schema: str) -> DataFrame:
@@ -384,12 +391,12 @@ def document_lines_flat(parsed: DataFrame) -> DataFrame:
     lines = docs.select("path", "r", F.explode_outer("r.document_lines.document_line").alias("l"))
     inv = lines.select("path", "r", "l", F.explode_outer("l.line_dtls.inventory").alias("i"))
     return inv.select(
-        "path", F.col("r.internal_id").alias("internal_id"), F.col("r.document_type").alias("document_type"),
-        F.col("r.status").alias("status"), F.col("r.customer_id").alias("customer_id"),
-        F.col("l.line_no").alias("line_no"), F.col("l.item_id").alias("item_id"),
-        F.col("l.units").alias("line_units"), F.col("i.lpn").alias("lpn"),
-        F.col("i.whse_lot_number").alias("whse_lot_number"), F.col("i.units").alias("units"),
-        F.col("i.net_weight").alias("net_weight"))
+        "path", _leaf("r.internal_id").alias("internal_id"), _leaf("r.document_type").alias("document_type"),
+        _leaf("r.status").alias("status"), _leaf("r.customer_id").alias("customer_id"),
+        _leaf("l.line_no").alias("line_no"), _leaf("l.item_id").alias("item_id"),
+        _leaf("l.units").alias("line_units"), _leaf("i.lpn").alias("lpn"),
+        _leaf("i.whse_lot_number").alias("whse_lot_number"), _leaf("i.units").alias("units"),
+        _leaf("i.net_weight").alias("net_weight"))
 
 
 def manual_kpi_flat(parsed: DataFrame, with_received: bool = False) -> DataFrame:
@@ -397,9 +404,9 @@ def manual_kpi_flat(parsed: DataFrame, with_received: bool = False) -> DataFrame
     kpis = _records(parsed, "MANUAL_KPI", KPI_SCHEMA)
     det = kpis.select("path", "modification_time", "r", F.explode_outer("r.customer_details").alias("d"))
     return det.select(
-        "path", *(["modification_time"] if with_received else []), *[F.col(f"r.{c}").alias(c) for c in ("report_date", "source_system_code", "facility_id",
+        "path", *(["modification_time"] if with_received else []), *[_leaf(f"r.{c}").alias(c) for c in ("report_date", "source_system_code", "facility_id",
                                                       "pallet_capacity")],
-        *[F.col(f"d.{c}").alias(c) for c in ("customer_id", "sap_customer_id", "current_units",
+        *[_leaf(f"d.{c}").alias(c) for c in ("customer_id", "sap_customer_id", "current_units",
                                               "current_pallets", "inbound_units", "outbound_units",
                                               "adjustment_units")])
 

@@ -9,6 +9,7 @@ import xml.etree.ElementTree as ET
 import pyarrow.parquet as pq
 import pytest
 
+from frostline.functions import xml_docs
 from frostline.plans import landing as L
 from frostline.sources.tables import table_path
 from frostline.testing import check_against_sql, duckdb_views
@@ -175,3 +176,23 @@ def test_lone_oversize_document_splits_by_lines_then_inventory(spark):
             for d in json.loads(p.xml_data)["document_list"]["document"]
             for ln in d["document_lines"]["document_line"] for i in ln["line_dtls"]["inventory"]]
     assert lpns == [f"{n}-{k}" for n in range(1500) for k in range(3)]
+
+
+def test_encoding_of_damaged_files():
+    """Texts damaged on purpose."""
+    cut = "<a>é</a>".encode("utf-16")[:-1]
+    assert xml_docs.detect_encoding(cut) == ("UTF-16", "<a>é</a�")
+    declared = b'<?xml version="1.0" encoding="utf-8"?><a>\xe9</a>'
+    assert xml_docs.detect_encoding(declared) == ("UTF-8", declared.decode("cp1252"))
+
+
+def test_leaf_attributes_are_ignored_when_flattening(spark):
+    xml = ('<Document_List><Document><Internal_Id>{7}</Internal_Id><Status code="x"/><Document_Lines><Document_Line>'
+           '<Line_No>1</Line_No><Line_Dtls><Inventory><LPN>p</LPN><Net_Weight uom="LB">5</Net_Weight></Inventory>'
+           '</Line_Dtls></Document_Line></Document_Lines></Document></Document_List>')
+    header, records = xml_docs.split_records(xml_docs.xml_to_tree(xml, "DOCUMENT"), "DOCUMENT")
+    parsed = spark.createDataFrame([("f.xml", None, "DOCUMENT", L.PARSED, records)],
+                                   "path string, modification_time timestamp_ntz, file_type string, status string, "
+                                   "records array<string>")
+    row = L.document_lines_flat(parsed).first()
+    assert (row.internal_id, row.status, row.line_no, row.lpn, row.net_weight) == ("{7}", None, "1", "p", "5")
