@@ -67,11 +67,12 @@ def load_staging(spark: SparkSession, silver_root: str, staging_root: str, ledge
     staging_path = f"{staging_root}"
     staged = spark.read.parquet(staging_path) if _exists(spark, staging_path) else None
     rows = pending_envelopes(read_envelopes(spark, silver_root), staged, load_date, lookback_days)
-    rows = rows.drop("yyyy", "MM", "dd").withColumn("load_date", F.lit(load_date or start.date()).cast("date"))
+    load_id = uuid.uuid4().hex
+    rows = rows.drop("yyyy", "MM", "dd").withColumns({
+        "load_date": F.lit(load_date or start.date()).cast("date"), "load_id": F.lit(load_id)})
     rows.write.mode("append").partitionBy("file_type", "folder_day").parquet(staging_path)
     end = now()
-    loaded = spark.read.parquet(staging_path).where(F.col("load_date") == F.lit(load_date or start.date())
-                                                    .cast("date"))
+    loaded = spark.read.parquet(staging_path).where(F.col("load_id") == load_id)
     counts = loaded.groupBy("file_type").agg(F.count_distinct("source_file").alias("files_processed"))
     types = spark.createDataFrame([(t,) for t in DOCUMENT_TYPES], "file_type string")
     ledger_rows = types.join(counts, "file_type", "left").fillna(0, ["files_processed"]).select(
@@ -111,7 +112,7 @@ def staging_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     _silver(spark, base_dir, f"{root}/silver")
     load_staging(spark, f"{root}/silver", f"{root}/staging", f"{root}/ledger", load_date=dt.date(2026, 12, 2),
                  lookback_days=None)
-    return spark.read.parquet(f"{root}/staging").drop("xml_data")
+    return spark.read.parquet(f"{root}/staging").drop("xml_data", "load_id")
 
 
 def load_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:

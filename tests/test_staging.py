@@ -36,3 +36,14 @@ def test_lookback_window_limits_folders(spark, sf_dir):
     pending = staging.pending_envelopes(envs, None, day, 1)
     assert pending.where(F.col("folder_day") < day - dt.timedelta(days=1)).count() == 0
     assert pending.count() == envs.where(F.col("folder_day") >= day - dt.timedelta(days=1)).count()
+
+
+def test_second_load_of_a_day_records_no_files(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="staging-twice-")
+    landing.write_silver(landing.parse_landing(spark.read.parquet(f"{small_dir}/landing_files.parquet")),
+                         f"{root}/silver")
+    for hour in (1, 2):
+        ledger = staging.load_staging(spark, f"{root}/silver", f"{root}/st", f"{root}/led", load_date=dt.date(2026, 12, 1),
+                                      lookback_days=None, clock=lambda: dt.datetime(2026, 12, 1, hour))
+    counts = {r.exec_start.hour: r.n for r in ledger.groupBy("exec_start").agg(F.sum("files_processed").alias("n")).collect()}
+    assert counts[1] > 0 and counts[2] == 0
