@@ -451,15 +451,28 @@ def in_range(df: DataFrame, start_date=None, end_date=None, col: str = "report_d
     return df
 
 
-def kpi_families(ic, hdr, dtl, tx, cfg) -> dict[str, DataFrame]:
-    """Each metric family keyed by (day, site, customer, is_total)."""
+def happened_in(df: DataFrame, col: str, start_date=None, end_date=None) -> DataFrame:
+    """Rows whose time ``col`` lies on a day of the inclusive range, as bare comparisons that reach the scan."""
+    if start_date is not None:
+        df = df.where(F.col(col) >= F.lit(start_date).cast("date").cast("timestamp_ntz"))
+    if end_date is not None:
+        df = df.where(F.col(col) < F.date_add(F.lit(end_date).cast("date"), 1).cast("timestamp_ntz"))
+    return df
+
+
+def kpi_families(ic, hdr, dtl, tx, cfg, start_date=None, end_date=None) -> dict[str, DataFrame]:
+    """Each metric family keyed by (day, site, customer, is_total), for the days of the range.
+
+    Orders are dated by their facts and adjustments by their movements; the facts that back a
+    movement may have another date.
+    """
     def no_total(df: DataFrame) -> DataFrame:
         return df.withColumn("is_total", F.lit(False))
 
     # shared intermediates are built once, so each is one subplan the families reuse
-    order_keys = _order_keys(ic)
+    order_keys = _order_keys(happened_in(ic, "actual_rcpt_ship_date", start_date, end_date))
     cut_rows = cut_line_rows(dtl, hdr)
-    moves = adjustment_transactions(tx, ic)
+    moves = adjustment_transactions(happened_in(tx, "transaction_date", start_date, end_date), ic)
     return {
         "out_cuts": no_total(_cuts_per_group(cut_rows, order_keys, "out_cut_units")),
         "lead_time": no_total(kpi_lead_time(hdr, ic, order_keys)),
@@ -476,14 +489,13 @@ def kpi_report(ic, customers, facilities, hdr, dtl, tx, cfg, start_date=None, en
     aggregate on the key (each column is owned by exactly one input), which is
     one shuffle instead of a chain of full outer joins.
     """
-    daily = in_range(kpi_daily(ic, customers, facilities), start_date, end_date)
+    daily = kpi_daily(happened_in(ic, "actual_rcpt_ship_date", start_date, end_date), customers, facilities)
     lookup = bounded_broadcast(customer_lookup(customers))
     known = lookup.select(*SITE, "customer_id", F.lit(True).alias("_known"))
     parts = [daily.select(*TOTAL_KEY, *REPORT_DAILY_COLUMNS)]
-    for name, family in kpi_families(ic, hdr, dtl, tx, cfg).items():
-        rows = in_range(family, start_date, end_date)
+    for name, family in kpi_families(ic, hdr, dtl, tx, cfg, start_date, end_date).items():
         # one flagged left join keeps totals and known customers without splitting the rows in two
-        rows = (rows.join(known, [*SITE, "customer_id"], "left")
+        rows = (family.join(known, [*SITE, "customer_id"], "left")
                 .where(F.col("is_total") | F.col("_known").isNotNull()))
         parts.append(rows.select(*TOTAL_KEY, *REPORT_FAMILY_COLUMNS[name]))
     stacked = parts[0]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostline.plans import kpi
+from frostline.sources.tables import Tables
 from frostline.testing import check_against_sql
 
 CASES = [
@@ -105,3 +106,18 @@ def test_item_sketch_exact_for_small_made_up_groups(spark):
                                      "ref_type string, actual_rcpt_ship_date timestamp_ntz").withColumn(
         "kpi_exclude_flag", F.lit(None).cast("string")).withColumn("customer_id", F.lit(None).cast("string"))
     assert [r.approx_item_count for r in kpi.kpi_item_count_approx(ic).collect()] == [100]
+
+
+def test_report_of_one_day_reads_the_facts_of_that_day(spark, small_dir, capsys):
+    t = Tables(spark, small_dir)
+    tables = [t.inventory_consolidated, t.customerinfo, t.facilityinfo, t.document_hdr, t.document_dtl,
+              t.inventory_transaction, t.cfg_customer_settings]
+    every_day = kpi.kpi_report(*tables).collect()
+    days = [r.report_date for r in every_day if r.total_adjustments is not None and r.out_units]
+    day = max(days, key=days.count)
+    report = kpi.kpi_report(*tables, day, day)
+    assert sorted(map(str, report.collect())) == sorted(str(r) for r in every_day if r.report_date == day)
+    report.explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    for time in ("actual_rcpt_ship_date", "transaction_date"):
+        assert any(f"GreaterThanOrEqual({time}," in line and f"LessThan({time}," in line for line in pushed)
