@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents
+from frostline.llm.tables import documents, in_batches
 from frostline.llm.words import LETTER_WORDS, split_words, text_slices
 
 WINDOW_WORDS = 13
@@ -96,7 +96,7 @@ def word_documents(docs: DataFrame, windows: Windows) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").transform(in_batches, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(len(windows.words), np.int64)
     counts[rows["word"].to_numpy(np.int64)] = rows["n"]
     return counts
@@ -126,7 +126,7 @@ def block_hits(docs: DataFrame, items: list[tuple[str, str]], size: int) -> Data
                 [batch.column("doc_id"), pa.array(np.diff(starts)), pa.array(spans, kind),
                  pa.array([sorted(x) for x in found], pa.list_(pa.string()))], ["doc_id", "n_words", "hits", "items"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, HITS)
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, run, HITS)
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents, in_filter, key_filter, staged
+from frostline.llm.tables import documents, in_batches, in_filter, key_filter, staged
 from frostline.llm.words import byte_table, text_slices, translated
 
 MIN_DOCUMENTS = 10
@@ -58,7 +58,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                  values.cast(pa.binary())], ["hash_a", "hash_b", "doc_id", "n_lines", "places"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "hash_a long, hash_b long, doc_id long, n_lines long, places binary"))
+            .transform(in_batches, run, "hash_a long, hash_b long, doc_id long, n_lines long, places binary"))
 
 
 def run_lengths(keys: np.ndarray, before: int) -> np.ndarray:
@@ -126,7 +126,7 @@ def kept_line_bitmaps(docs: DataFrame, least: int = MIN_DOCUMENTS) -> DataFrame:
 
     common = common_lines(staged(hashed_lines(docs), "lines"), least)
     by_doc = common.groupBy("doc_id").agg(F.first("n_lines").alias("n_lines"), F.collect_list("places").alias("places"))
-    return by_doc.mapInArrow(bitmaps, "doc_id long, keep binary")
+    return by_doc.transform(in_batches, bitmaps, "doc_id long, keep binary")
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -166,5 +166,5 @@ def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = documents(spark, folder)
     bitmaps = staged(kept_line_bitmaps(docs), "bitmaps")
-    return apply_bitmaps(docs, bitmaps).mapInArrow(
-        digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
+    return apply_bitmaps(docs, bitmaps).transform(
+        in_batches, digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")

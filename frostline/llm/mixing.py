@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents, running_totals, staged
+from frostline.llm.tables import documents, in_batches, running_totals, staged
 from frostline.llm.words import MIX
 
 WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
@@ -115,7 +115,7 @@ def mix_slots(spark: SparkSession, plan: pd.DataFrame, seed: int = SEED) -> Data
     kinds = "shard long, source_no long, n_blocks long, first long, n long"
     slots = spark.createDataFrame(runs.astype("int64"), kinds).repartition(len(counts), "shard").select(
         "shard", "source_no", "n_blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
-    return slots.mapInArrow(run, "shard long, source_no long, block_no long")
+    return slots.transform(in_batches, run, "shard long, source_no long, block_no long")
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -183,4 +183,4 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     # the input's columns travel as one, so that their names can't clash with those used here
     names = docs.columns
     rows = docs.select(F.struct("*").alias("row")).join(parts, F.col("row.doc_id") == F.col("doc_id"))
-    return rows.select("row", "parts").mapInArrow(run, docs.schema)
+    return rows.select("row", "parts").transform(in_batches, run, docs.schema)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import components, documents, in_filter, key_filter, staged
+from frostline.llm.tables import components, documents, in_batches, in_filter, key_filter, staged
 from frostline.llm.words import MIX, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
@@ -63,7 +63,7 @@ def shingle_features(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(counts), *(pa.array(h.view(np.int64)) for h in set_hashes), lists],
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FEATURES)
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, run, FEATURES)
 
 
 class CountTree:
@@ -170,7 +170,7 @@ def compared(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     texts = in_filter(docs.select(F.col("doc_id").cast("long"), "text"), [F.col("doc_id")], key_filter(places, "doc_id"))
     dealt = texts.join(places, "doc_id").repartition(*key).sortWithinPartitions(*key)
-    return dealt.mapInArrow(run, "a long, b long")
+    return dealt.transform(in_batches, run, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

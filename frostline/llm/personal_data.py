@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents
+from frostline.llm.tables import documents, in_batches
 from frostline.llm.words import text_slices
 
 # Kinds in the order in which spans with one start are listed.
@@ -119,8 +119,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             spans = [spans_of(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, SPANS)], ["doc_id", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, spans array<struct<kind:string,start:bigint,end:bigint,score:double>>")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        in_batches, run, "doc_id long, spans array<struct<kind:string,start:bigint,end:bigint,score:double>>")
 
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:

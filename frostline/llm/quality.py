@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents
+from frostline.llm.tables import documents, in_batches
 from frostline.llm.words import WHITE_SPACE, byte_table, split_words, text_slices
 
 # The classifiers learn from at most so many labelled documents and a pool of so many unlabelled ones.
@@ -190,7 +190,7 @@ def learning_sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
     chosen = (ids.where("good is not null").orderBy(*mixed).limit(MOST_LABELLED)
               .unionByName(ids.where("good is null").orderBy(*mixed).limit(POOL)))
     rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
-    return rows.mapInArrow(run, "words binary, page binary, good boolean").toPandas()
+    return rows.transform(in_batches, run, "words binary, page binary, good boolean").toPandas()
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -208,8 +208,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, scores), pa.array(scores[2] >= 0.5)],
                                              ["doc_id", "text_score", "page_score", "score", "keep"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").mapInArrow(
-        run, "doc_id long, text_score double, page_score double, score double, keep boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").transform(
+        in_batches, run, "doc_id long, text_score double, page_score double, score double, keep boolean")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from frostline.session import work_dir
 
 # Slots of a key filter: 8 Mi slots are 1 MiB of bits, whatever the input.
 FILTER_SLOTS = 1 << 23
 SLOTS_PER_ROW = 1 << 15
+# Bytes of rows that travel between Spark and a Python worker at once; a longer row travels alone.
+BATCH_BYTES = 8 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -25,6 +30,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+               schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow(function, schema)`` with batches of about ``BATCH_BYTES`` at most.
+
+    Spark otherwise fills a batch with up to 64 MiB of text, which the executor and the
+    worker both hold outside the heap.  The bound is a setting of the session and stays there,
+    because Spark reads it when the result is computed.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.encoding import encoder, tokenizer_path
-from frostline.llm.tables import documents
+from frostline.llm.tables import documents, in_batches
 from frostline.llm.words import text_slices
 
 
@@ -52,8 +52,8 @@ def section_token_counts(docs: DataFrame, tokenizer: str,
                 [batch.column("doc_id").take(pa.array(of_section)), pa.array(number), pa.array(starts),
                  pa.array(np.bincount(at - 1, minlength=len(starts)))], ["doc_id", "section", "start", "n_tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, section long, start long, n_tokens long")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        in_batches, run, "doc_id long, section long, start long, n_tokens long")
 
 
 def line_token_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from frostline.llm.encoding import encoder, tokenizer_path
 from frostline.llm.range_coder import Coder, quantised
-from frostline.llm.tables import documents, running_totals, staged
+from frostline.llm.tables import documents, in_batches, running_totals, staged
 from frostline.llm.words import text_slices
 from frostline.session import work_dir
 
@@ -52,7 +52,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends)), values.cast(pa.binary())],
                                              ["doc_id", "n_ids", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_ids long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, run, "doc_id long, n_ids long, ids binary")
 
 
 def id_array(n_ids: int, ids: pa.Scalar) -> np.ndarray:
@@ -74,7 +74,7 @@ def id_frequencies(encoded: DataFrame) -> DataFrame:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
-    counts = encoded.select("n_ids", "ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = encoded.select("n_ids", "ids").transform(in_batches, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     rows = counts.orderBy("token").toPandas()  # no more rows than the vocabulary
     rows["freq"] = quantised(rows["n"].to_numpy()).astype(np.int64) if len(rows) else []
     return encoded.sparkSession.createDataFrame(rows[["token", "freq"]].astype("int64"), "token long, freq long")
@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             yield block()
 
     ranged = encoded.withColumn("range_no", range_no).repartitionById(len(bounds) + 1, F.col("range_no"))
-    ranged.sortWithinPartitions("doc_id").mapInArrow(pack, BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
+    ranged.sortWithinPartitions("doc_id").transform(in_batches, pack, BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                      pa.array(ends[:-1]), values.cast(pa.binary())], ["doc_id", "block_no", "in_block", "ids"])
 
     places = running_totals(blocks.select("block_no", "n_ids"), [], "block_no", "n_ids", "before")
-    decoded = blocks.mapInArrow(unpack, "doc_id long, block_no long, in_block long, ids binary")
+    decoded = blocks.transform(in_batches, unpack, "doc_id long, block_no long, in_block long, ids binary")
     return (decoded.join(places.select("block_no", "before"), "block_no")
             .select("doc_id", (F.col("before") + F.col("in_block")).alias("start"), "ids"))
 
