@@ -195,8 +195,21 @@ def _set(node, path, value):
     node[path[-1]] = value
 
 
+def _groups(items: list, target: int) -> list[list]:
+    """Runs of ``items`` of at most ``target`` bytes (a larger item alone), at least two runs."""
+    groups, room = [], -1
+    for item in items:
+        size = len(compact(item).encode("utf-8"))
+        if size > room:
+            groups.append([])
+            room = target
+        groups[-1].append(item)
+        room -= size
+    return groups if len(groups) > 1 else [items[:len(items) // 2], items[len(items) // 2:]]
+
+
 def _split_once(tree: dict, file_type: str, target: int) -> list[dict] | None:
-    """Copies of ``tree``, each holding one group of the outermost list with more than one item.
+    """Pieces of ``tree``, each with one group of the outermost list that has more than one item; ``tree`` loses that list.
 
     Lists with a single item are descended into (a lone document splits by its
     lines, a lone line by its inventory rows).  None when nothing can be split.
@@ -209,17 +222,14 @@ def _split_once(tree: dict, file_type: str, target: int) -> list[dict] | None:
         if not isinstance(items, list) or not items:
             return None
         if len(items) > 1:
-            sizes = [len(compact(x).encode("utf-8")) for x in items]
-            per = max(1, target // max(1, sum(sizes) // len(sizes)))
-            groups = [items[i:i + per] for i in range(0, len(items), per)]
-            if len(groups) < 2:
-                groups = [items[:len(items) // 2], items[len(items) // 2:]]
-            out = []
-            for g in groups:
-                copy = json.loads(compact(tree))
-                _set(copy, full, g)
-                out.append(copy)
-            return out
+            _set(tree, full, [])
+            rest = compact(tree)  # what every piece repeats
+            pieces = []
+            for group in _groups(items, target):
+                piece = json.loads(rest)
+                _set(piece, full, group)
+                pieces.append(piece)
+            return pieces
         holder_path = full + [0]
     return None
 

@@ -46,8 +46,6 @@ EXPECTED_TYPES = ["DOCUMENT", "APPOINTMENT", "ADJUSTMENT", "MANUAL_KPI", "TRADIN
 PARSED, UNKNOWN_FILETYPE, PARSING_ERROR = "Parsed", "Unknown_filetype", "Parsing_error"
 # Documents whose JSON text reaches this many bytes are split into chunks.
 OVERSIZE_BYTES = 1024 * 1024
-# Target size of one chunk.
-CHUNK_TARGET_BYTES = 500 * 1024
 # Clock zone of the parsing date stamped on envelopes.
 PARSING_ZONE = "America/New_York"
 # Default batch limits: ordinary files and snapshot files per run.
@@ -139,12 +137,12 @@ _PASS_THROUGH = ["path", "modification_time", "source_system_code", "facility_id
                  "is_gzip"]
 PARSE_SCHEMA = ("path string, modification_time timestamp_ntz, source_system_code string, facility_id string, "
                 "raw_type string, file_type string, name string, is_gzip boolean, status string, error string, "
-                "header_json string, records array<string>, doc_bytes bigint")
+                "header_json string, records array<string>, piece_names array<string>, pieces array<string>")
 
 
 def _parse_one(content, file_type, is_gzip):
     if file_type == UNKNOWN:
-        return UNKNOWN_FILETYPE, "unknown file type", None, None, 0
+        return UNKNOWN_FILETYPE, "unknown file type", None, None, None, None
     try:
         data = xml_docs.unpack(content, is_gzip)
         if not data:
@@ -152,16 +150,20 @@ def _parse_one(content, file_type, is_gzip):
         _, text = xml_docs.detect_encoding(data)
         tree = xml_docs.xml_to_tree(text, file_type)
         header, records = xml_docs.split_records(tree, file_type)
-        return PARSED, None, header, records, len(xml_docs.compact(tree).encode("utf-8"))
+        body = xml_docs.compact(tree)
+        if not records or len(body.encode("utf-8")) < OVERSIZE_BYTES:
+            return PARSED, None, header, records, None, None
+        names, pieces, *_ = zip(*xml_docs.resplit(body, file_type, OVERSIZE_BYTES))
+        return PARSED, None, header, records, list(names), list(pieces)
     except Exception as exc:  # every failure becomes the file's recorded outcome
-        return PARSING_ERROR, f"{type(exc).__name__}: {exc}", None, None, 0
+        return PARSING_ERROR, f"{type(exc).__name__}: {exc}", None, None, None, None
 
 
 def _parse(batches):
     for pdf in batches:
         results = [_parse_one(c, t, g) for c, t, g in zip(pdf["content"], pdf["file_type"], pdf["is_gzip"])]
         out = pdf[_PASS_THROUGH].copy()
-        for i, col in enumerate(["status", "error", "header_json", "records", "doc_bytes"]):
+        for i, col in enumerate(["status", "error", "header_json", "records", "piece_names", "pieces"]):
             out[col] = [r[i] for r in results]
         yield out
 
@@ -169,6 +171,9 @@ def _parse(batches):
 def parse_landing(files: DataFrame) -> DataFrame:
     """Per file: metadata, outcome and, when parsed, the normalised tree as header + record texts.
 
+    A document of ``OVERSIZE_BYTES`` or more also comes in pieces below that size, cut along its documents, then
+    the lines of a lone document, then the inventory rows of a lone line.
+
     A narrow, join-free projection: file contents are never shuffled, and the
     same plan runs on a static table or on a stream of arriving files.
     """
@@ -183,32 +188,22 @@ def _parsing_date(path: Column, clock: Column) -> Column:
         F.date_format(local, "yyyyMMdd"))
 
 
-def _chunking(oversize_bytes: int = OVERSIZE_BYTES, chunk_bytes: int = CHUNK_TARGET_BYTES) -> list[Column]:
-    """Per parsed file: ``_split`` (oversize), ``_k`` (records per chunk) and ``_n`` (envelopes).
-
-    A chunk holds ``max(2, floor(chunk_bytes / mean record size) + 1)`` records.
-    Files that are not parsed yield no envelope.
-    """
-    n = F.size("records")
-    record_bytes = F.aggregate("records", F.lit(0).cast("bigint"), lambda acc, r: acc + F.octet_length(r))
-    split = (F.col("status") == PARSED) & F.col("records").isNotNull() & (n > 0) & (
-        F.col("doc_bytes") >= oversize_bytes)
-    per_chunk = F.greatest(F.lit(2), (F.floor(F.lit(chunk_bytes) / (record_bytes / n)) + 1).cast("int"))
-    n_env = (F.when(F.col("status") != PARSED, F.lit(0))
-             .when(split, F.ceil(n / per_chunk).cast("int")).otherwise(F.lit(1)))
-    return [F.coalesce(split, F.lit(False)).alias("_split"), per_chunk.alias("_k"), n_env.alias("_n")]
+def _n_envelopes() -> Column:
+    """Envelopes of a file: its pieces if it is oversize, one if not, none if it isn't parsed."""
+    return (F.when(F.col("status") != PARSED, F.lit(0))
+            .when(F.col("pieces").isNull(), F.lit(1)).otherwise(F.size("pieces")))
 
 
 def _envelope_columns(chunk: Column) -> list[Column]:
     """Envelope fields of chunk number ``chunk`` (1-based) of a parsed file row."""
-    split = F.col("_split")
-    part = F.when(split, F.slice("records", (chunk - 1) * F.col("_k") + 1, F.col("_k"))).otherwise(F.col("records"))
-    xml_data = F.when(F.col("records").isNull(), F.col("header_json")).otherwise(
+    split = F.col("pieces").isNotNull()
+    whole = F.when(F.col("records").isNull(), F.col("header_json")).otherwise(
         F.replace(F.col("header_json"), F.lit(xml_docs.RECORDS_TOKEN),
-                  F.concat(F.lit("["), F.array_join(part, ","), F.lit("]"))))
+                  F.concat(F.lit("["), F.array_join("records", ","), F.lit("]"))))
+    xml_data = F.when(split, F.get("pieces", chunk - 1)).otherwise(whole)
     return [
         F.col("facility_id"), F.col("source_system_code"), F.col("name").alias("filename"),
-        F.when(split, F.concat_ws("_", "name", chunk.cast("string"), F.lit(""))).alias("filename_chunk"),
+        F.when(split, F.concat_ws("_", "name", F.get("piece_names", chunk - 1))).alias("filename_chunk"),
         F.when(F.col("file_type") == "DOCUMENT", F.lit("0")).alias("process_status"),
         _parsing_date(F.col("path"), F.col("modification_time")).alias("parsing_date"),
         xml_data.alias("xml_data"),
@@ -220,17 +215,15 @@ ENVELOPE_COLUMNS = ["facility_id", "source_system_code", "filename", "filename_c
                     "parsing_date", "xml_data", "oversize"]
 
 
-def envelopes(parsed: DataFrame, oversize_bytes: int = OVERSIZE_BYTES,
-              chunk_bytes: int = CHUNK_TARGET_BYTES) -> DataFrame:
-    """One envelope per parsed document, or per chunk when the document is oversize.
+def envelopes(parsed: DataFrame) -> DataFrame:
+    """One envelope per parsed document, or per piece when the document is oversize.
 
-    Each chunk repeats the rest of the document around its slice of the
-    type's record list, so the chunks of a document concatenate back to its
-    record list exactly, and none is ever dropped.  Chunks are cut with
-    ``sequence`` + ``slice`` inside the row, so no shuffle is needed.
+    Each piece repeats the rest of the document around its slice of a list, so the pieces
+    concatenate back exactly, and none is ever dropped.  ``filename_chunk`` numbers them by level:
+    ``name_2_1_`` is the first part of the second piece.
     """
-    staged = parsed.where(F.col("status") == PARSED).select("*", *_chunking(oversize_bytes, chunk_bytes))
-    chunked = staged.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_chunk"))
+    chunked = parsed.where(F.col("status") == PARSED).select(
+        "*", F.explode(F.sequence(F.lit(1), _n_envelopes())).alias("_chunk"))
     return chunked.select("path", "file_type", "modification_time", *_envelope_columns(F.col("_chunk")))
 
 
@@ -242,8 +235,7 @@ def xml_to_silver(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def file_outcomes(parsed: DataFrame) -> DataFrame:
     """One outcome per file, with the number of envelopes a parsed file yields."""
-    return parsed.select("path", "file_type", "status", "error", *_chunking()).select(
-        "path", "file_type", "status", "error", F.col("_n").cast("bigint").alias("n_envelopes"))
+    return parsed.select("path", "file_type", "status", "error", _n_envelopes().cast("bigint").alias("n_envelopes"))
 
 
 SILVER_OUTCOME, SILVER_ENVELOPE = "outcome", "envelope"
@@ -257,7 +249,7 @@ def silver_records(parsed: DataFrame) -> DataFrame:
     ``explode``: the Python parse runs once per file and everything can go to
     one exactly-once sink (the streaming file sink or a table write).
     """
-    staged = parsed.select("*", *_chunking())
+    staged = parsed.select("*", _n_envelopes().alias("_n"))
     rows = staged.select("*", F.explode(F.sequence(F.lit(0), F.col("_n"))).alias("_i"))
     is_outcome = F.col("_i") == 0
     env = _envelope_columns(F.col("_i"))
@@ -271,39 +263,16 @@ def silver_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-NESTED_SCHEMA = ("file_type string, filename string, filename_chunk string, parsing_date string, level int, "
-                 "n_bytes bigint, oversize boolean, xml_data string")
-
-
-def _resplit_batches(limit: int):
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for ft, fn, chunk, pdate, body in zip(pdf["file_type"], pdf["filename"], pdf["filename_chunk"],
-                                                  pdf["parsing_date"], pdf["xml_data"]):
-                base = chunk if isinstance(chunk, str) else f"{fn}_"
-                for suffix, part, level, big in xml_docs.resplit(body, ft, limit):
-                    rows.append((ft, fn, base + suffix if suffix else chunk, pdate, level,
-                                 len(part.encode("utf-8")), big, part))
-            yield pd.DataFrame(rows, columns=["file_type", "filename", "filename_chunk", "parsing_date", "level",
-                                              "n_bytes", "oversize", "xml_data"])
-    return run
-
-
-def chunk_nested(env: DataFrame, limit: int = OVERSIZE_BYTES) -> DataFrame:
-    """Envelopes with every body still at or over ``limit`` re-split along nested lists.
+def envelope_sizes(env: DataFrame, limit: int = OVERSIZE_BYTES) -> DataFrame:
+    """Size of each envelope and how many times its document was cut to get it.
 
-    A lone document is split by its lines and a lone line by its inventory
-    rows, at most five levels deep; pieces that stay oversize are kept and
-    flagged.  Only oversize envelopes go through Python; run it over stored
-    envelopes so the two filtered scans do not repeat the parse.
+    ``oversize`` marks what can't be cut below ``limit``: such a piece is kept whole.
     """
-    size = F.octet_length("xml_data")
-    cols = ["file_type", "filename", "filename_chunk", "parsing_date"]
-    small = env.where(size < limit).select(*cols, F.lit(1).alias("level"), size.cast("bigint").alias("n_bytes"),
-                                           F.lit(False).alias("oversize"), "xml_data")
-    big = env.where(size >= limit).select(*cols, "xml_data").mapInPandas(_resplit_batches(limit), NESTED_SCHEMA)
-    return small.unionByName(big)
+    number = F.coalesce(F.expr("substring(filename_chunk, length(filename) + 2)"), F.lit(""))
+    size = F.octet_length("xml_data").cast("bigint")
+    return env.select("file_type", "filename", "filename_chunk", "parsing_date",
+                      (F.regexp_count(number, F.lit("_")) + 1).alias("level"), size.alias("n_bytes"),
+                      (size >= limit).alias("oversize"))
 
 
 def outcome_counts(files: DataFrame) -> DataFrame:
@@ -440,10 +409,10 @@ def outcome_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chunk_nested_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the landing table, store the envelopes, then re-split the stored oversize ones."""
-    root = f"{work_dir(spark)}/nested-{uuid.uuid4().hex}"
-    write_silver(parse_landing(Tables(spark, base_dir).landing_files), root)
-    return chunk_nested(stored_envelopes(spark, root)).drop("xml_data")
+    """Envelopes of the landing files and of the very large documents, with their sizes and levels."""
+    tables = Tables(spark, base_dir)
+    files = tables.landing_files.unionByName(tables.large_documents)
+    return envelope_sizes(envelopes(parse_landing(files)))
 
 
 def document_lines_flat_job(spark: SparkSession, base_dir: str) -> DataFrame:

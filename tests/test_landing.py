@@ -11,7 +11,7 @@ import pytest
 
 from frostline.functions import xml_docs
 from frostline.plans import landing as L
-from frostline.sources.tables import table_path
+from frostline.sources.tables import Tables, table_path
 from frostline.testing import check_against_sql, duckdb_views
 
 SQL_CASES = [
@@ -169,15 +169,28 @@ def test_lone_oversize_document_splits_by_lines_then_inventory(spark):
              bytearray(content))]
     files = spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length bigint, content binary")
     _, env = L.xml_to_silver(files)
-    pieces = L.chunk_nested(env).collect()
-    assert len(pieces) > 1 and not any(p.oversize for p in pieces)
-    assert all(p.n_bytes < L.OVERSIZE_BYTES for p in pieces)
+    pieces = env.collect()
+    assert len(pieces) > 1
+    assert not any(s.oversize or s.n_bytes >= L.OVERSIZE_BYTES for s in L.envelope_sizes(env).collect())
     lpns = [i["lpn"] for p in sorted(pieces, key=lambda p: [int(x) for x in p.filename_chunk.split("_")[2:-1]])
             for d in json.loads(p.xml_data)["document_list"]["document"]
             for ln in d["document_lines"]["document_line"] for i in ln["line_dtls"]["inventory"]]
     assert lpns == [f"{n}-{k}" for n in range(1500) for k in range(3)]
 
 
+def test_large_documents_come_in_pieces_that_hold_every_inventory_row(spark, land_dir):
+    parsed = L.parse_landing(Tables(spark, land_dir).large_documents).cache()
+    env = L.envelopes(parsed)
+    assert not L.envelope_sizes(env).where("oversize").count()
+    number = lambda r: [int(x) for x in (r.filename_chunk or "")[len(r.filename) + 1:].split("_") if x]
+    rows = lambda documents: [i for d in documents for ln in d["document_lines"]["document_line"] or []
+                              for i in ln["line_dtls"]["inventory"] or []]
+    for whole in parsed.collect():
+        pieces = sorted(env.where(env.path == whole.path).collect(), key=number)
+        found = [d for p in pieces for d in json.loads(p.xml_data)["document_list"]["document"]]
+        assert rows(found) == rows(map(json.loads, whole.records))
+
+
 def test_encoding_of_damaged_files():
     """Texts damaged on purpose."""
     cut = "<a>é</a>".encode("utf-16")[:-1]
