@@ -341,14 +341,15 @@ KPI_SCHEMA = (
     "current_pallets:variant,inbound_units:variant,outbound_units:variant,adjustment_units:variant>>>")
 
 
-def _leaf(name: str) -> Column:
+def leaf_text(name: str) -> Column:
     """Text of a leaf element; one with attributes is an object that holds it beside them."""
     value = F.col(name)
     return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.try_variant_get(value, "$.text", "string")).otherwise(
         F.try_variant_get(value, "$", "string"))
 
 
-def _records(parsed: DataFrame, file_type: str, schema: str) -> DataFrame:
+def typed_records(parsed: DataFrame, file_type: str, schema: str) -> DataFrame:
+    """path, modification_time, r: each record of the parsed files of a type, read with ``schema``."""
     return (parsed.where((F.col("status") == PARSED) & (F.col("file_type") == file_type))
             .select("path", "modification_time", F.explode("records").alias("r"))
             .select("path", "modification_time", F.from_json("r", schema).alias("r")))
@@ -356,26 +357,26 @@ def _records(parsed: DataFrame, file_type: str, schema: str) -> DataFrame:
 
 def document_lines_flat(parsed: DataFrame) -> DataFrame:
     """One row per inventory detail of each parsed DOCUMENT file, with its line and document fields."""
-    docs = _records(parsed, "DOCUMENT", DOCUMENT_SCHEMA)
+    docs = typed_records(parsed, "DOCUMENT", DOCUMENT_SCHEMA)
     lines = docs.select("path", "r", F.explode_outer("r.document_lines.document_line").alias("l"))
     inv = lines.select("path", "r", "l", F.explode_outer("l.line_dtls.inventory").alias("i"))
     return inv.select(
-        "path", _leaf("r.internal_id").alias("internal_id"), _leaf("r.document_type").alias("document_type"),
-        _leaf("r.status").alias("status"), _leaf("r.customer_id").alias("customer_id"),
-        _leaf("l.line_no").alias("line_no"), _leaf("l.item_id").alias("item_id"),
-        _leaf("l.units").alias("line_units"), _leaf("i.lpn").alias("lpn"),
-        _leaf("i.whse_lot_number").alias("whse_lot_number"), _leaf("i.units").alias("units"),
-        _leaf("i.net_weight").alias("net_weight"))
+        "path", leaf_text("r.internal_id").alias("internal_id"), leaf_text("r.document_type").alias("document_type"),
+        leaf_text("r.status").alias("status"), leaf_text("r.customer_id").alias("customer_id"),
+        leaf_text("l.line_no").alias("line_no"), leaf_text("l.item_id").alias("item_id"),
+        leaf_text("l.units").alias("line_units"), leaf_text("i.lpn").alias("lpn"),
+        leaf_text("i.whse_lot_number").alias("whse_lot_number"), leaf_text("i.units").alias("units"),
+        leaf_text("i.net_weight").alias("net_weight"))
 
 
-def manual_kpi_flat(parsed: DataFrame, with_received: bool = False) -> DataFrame:
+def manual_kpi_flat(parsed: DataFrame) -> DataFrame:
     """One row per customer detail of each parsed MANUAL_KPI file, with the KPI header fields."""
-    kpis = _records(parsed, "MANUAL_KPI", KPI_SCHEMA)
-    det = kpis.select("path", "modification_time", "r", F.explode_outer("r.customer_details").alias("d"))
+    kpis = typed_records(parsed, "MANUAL_KPI", KPI_SCHEMA)
+    det = kpis.select("path", "r", F.explode_outer("r.customer_details").alias("d"))
     return det.select(
-        "path", *(["modification_time"] if with_received else []), *[_leaf(f"r.{c}").alias(c) for c in ("report_date", "source_system_code", "facility_id",
-                                                      "pallet_capacity")],
-        *[_leaf(f"d.{c}").alias(c) for c in ("customer_id", "sap_customer_id", "current_units",
+        "path", *[leaf_text(f"r.{c}").alias(c) for c in ("report_date", "source_system_code", "facility_id",
+                                                         "pallet_capacity")],
+        *[leaf_text(f"d.{c}").alias(c) for c in ("customer_id", "sap_customer_id", "current_units",
                                               "current_pallets", "inbound_units", "outbound_units",
                                               "adjustment_units")])
 

@@ -16,33 +16,59 @@ from pyspark.sql import functions as F
 
 from frostline.operators.mutations import replace_slice
 from frostline.operators.tables import VersionedTable
-from frostline.plans import landing
+from frostline.plans import kpi, landing
 from frostline.session import work_dir
 from frostline.sources.tables import SITE, Tables
 
+# The KPI report's name of each submitted measure, with its tag in the file and its type.
 MEASURES = {
-    "current_units": "decimal(18,4)", "current_pallets": "decimal(18,4)", "inbound_units": "decimal(18,4)",
-    "outbound_units": "decimal(18,4)", "adjustment_units": "decimal(18,4)", "pallet_capacity": "bigint",
+    "current_units": ("current_units", "decimal(18,4)"), "current_pallets": ("current_pallets", "bigint"),
+    "current_occupancy": ("current_pallet_occupancy_total", "bigint"), "item_count": ("item_count", "bigint"),
+    "current_net_weight": ("current_net_weight", "decimal(18,4)"),
+    "in_units": ("inbound_units", "decimal(18,4)"), "in_pallets": ("inbound_pallets", "bigint"),
+    "in_total_receipts": ("inbound_total_documents", "bigint"), "in_net_weight": ("inbound_net_weight", "decimal(18,4)"),
+    "out_units": ("outbound_units", "decimal(18,4)"), "out_pallets": ("outbound_pallets", "bigint"),
+    "out_total_orders": ("outbound_total_documents", "bigint"), "out_net_weight": ("outbound_net_weight", "decimal(18,4)"),
+    "out_cut_units": ("outbound_cut_units", "decimal(18,4)"),
+    "total_adjusted_units_plus": ("adjustment_total_adjusted_units_plus", "decimal(18,4)"),
+    "total_adjusted_units_minus": ("adjustment_total_adjusted_units_minus", "decimal(18,4)"),
 }
-MANUAL_COLUMNS = ["report_date", *SITE, "customer_id", "sap_customer_id", *MEASURES, "source_file"]
+DETAILS = ["customer_id", "sap_customer_id", "uoms_weight_uom", *[tag for tag, _ in MEASURES.values()]]
+SUBMISSION_SCHEMA = ("struct<report_date:variant,source_system_code:variant,facility_id:variant,pallet_capacity:variant,"
+                     f"customer_details:array<struct<{','.join(f'{c}:variant' for c in DETAILS)}>>>")
+MANUAL_COLUMNS = ["report_date", *SITE, "customer_id", "sap_customer_id", "pallet_capacity", *MEASURES, "weight_uom",
+                  "source_file"]
+# Measures that stand beside the computed ones, with the types of their sums.
+COMPARED = {"current_units": "decimal(28,4)", "current_pallets": "bigint", "item_count": "bigint",
+            "in_units": "decimal(28,4)", "in_pallets": "bigint", "out_units": "decimal(28,4)", "out_pallets": "bigint",
+            "out_total_orders": "bigint"}
 
 
 def manual_kpi_rows(parsed: DataFrame) -> DataFrame:
-    """Typed customer rows of every parsed manual KPI file, with the file and its receive time."""
-    return landing.manual_kpi_flat(parsed, with_received=True).select(
-        F.try_to_date("report_date", "yyyyMMdd").alias("report_date"), *SITE, "customer_id", "sap_customer_id",
-        *[F.col(c).try_cast(t).alias(c) for c, t in MEASURES.items()],
-        F.col("path").alias("source_file"), "modification_time")
+    """Typed customer rows of every parsed manual KPI file, with the file and the time it was sent.
+
+    The time is part of the file's name; a file without one counts from its arrival.
+    """
+    leaf = landing.leaf_text
+    in_name = F.nullif(F.regexp_extract("path", r"_([0-9]{14})_[0-9]+\.xml", 1), F.lit(""))
+    details = landing.typed_records(parsed, "MANUAL_KPI", SUBMISSION_SCHEMA).select(
+        "path", F.coalesce(in_name, F.date_format("modification_time", "yyyyMMddHHmmss")).alias("sent"), "r",
+        F.explode("r.customer_details").alias("d"))
+    return details.select(
+        F.try_to_date(leaf("r.report_date"), "yyyyMMdd").alias("report_date"), *[leaf(f"r.{c}").alias(c) for c in SITE],
+        leaf("d.customer_id").alias("customer_id"), leaf("d.sap_customer_id").alias("sap_customer_id"),
+        leaf("r.pallet_capacity").try_cast("bigint").alias("pallet_capacity"),
+        *[leaf(f"d.{tag}").try_cast(kind).alias(name) for name, (tag, kind) in MEASURES.items()],
+        leaf("d.uoms_weight_uom").alias("weight_uom"), F.col("path").alias("source_file"), "sent")
 
 
 def newest_file_rows(rows: DataFrame) -> DataFrame:
-    """Rows of the newest file (receive time, then path) per report date and site.
+    """Rows of the file sent last (then by path) per report date and site.
 
     A rank over (report date, site) keeps every row of the winning file in one
     pass; a site-day holds only the few files submitted for it.
     """
-    newest_first = Window.partitionBy("report_date", *SITE).orderBy(
-        F.col("modification_time").desc(), F.col("source_file").desc())
+    newest_first = Window.partitionBy("report_date", *SITE).orderBy(F.col("sent").desc(), F.col("source_file").desc())
     return (rows.withColumn("_rank", F.dense_rank().over(newest_first)).where(F.col("_rank") == 1)
             .select(*MANUAL_COLUMNS))
 
@@ -63,9 +89,29 @@ def reload_manual_kpis(table: VersionedTable, files: DataFrame, report_dates: li
     return table.read()
 
 
+def kpis_of_both_sources(report: DataFrame, manual: DataFrame) -> DataFrame:
+    """Computed and submitted measures side by side per day, site and customer found on either side.
+
+    ``report`` is the KPI report, ``manual`` the manual KPI table; a customer without an id is '-'
+    there.  Neither side fills in for the other.
+    """
+    key = ["report_date", *SITE, "customer_id"]
+    computed = report.where("not is_total").select(
+        *key, F.lit(True).alias("in_sys"), *[F.col(c).cast(t).alias(f"sys_{c}") for c, t in COMPARED.items()])
+    submitted = (manual.withColumn("customer_id", F.coalesce("customer_id", F.lit("-"))).groupBy(*key)
+                 .agg(F.lit(True).alias("in_man"), *[F.sum(c).cast(t).alias(f"man_{c}") for c, t in COMPARED.items()]))
+    no = F.lit(False)
+    return computed.join(submitted, key, "full").select(
+        *key, F.coalesce("in_sys", no).alias("in_sys"), F.coalesce("in_man", no).alias("in_man"),
+        *[f"{side}_{c}" for side in ("sys", "man") for c in COMPARED])
+
+
 def kpi_manual_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reload every report date of the landing table's manual KPI files into a fresh table, twice."""
+    """Load every report date of the submitted KPI files into a fresh table."""
     table = VersionedTable(spark, f"{work_dir(spark)}/manual-kpi-{uuid.uuid4().hex}")
-    files = Tables(spark, base_dir).landing_files
-    reload_manual_kpis(table, files)
-    return reload_manual_kpis(table, files)
+    return reload_manual_kpis(table, Tables(spark, base_dir).manual_kpi_files)
+
+
+def kpi_all_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The KPI report beside the manually submitted KPIs."""
+    return kpis_of_both_sources(kpi.kpi_report_job(spark, base_dir), kpi_manual_job(spark, base_dir))
