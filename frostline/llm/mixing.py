@@ -9,17 +9,17 @@ uses another permutation, so no block is taken twice before all are taken once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.tables import documents, in_batches, running_totals, staged
-from frostline.llm.words import MIX
+from frostline.llm.words import MIX, PLAIN_WORDS
 
 WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
 SHARE = 1.5  # words of the mix for each word of the documents
@@ -157,10 +157,34 @@ def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
                                                      F.coalesce("taken", F.lit(0)).alias("taken"), "source_no")
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a UTF-8 text start and end, in bytes."""
+    space = PLAIN_WORDS[np.frombuffer(text, np.uint8)] == 32
+    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
+def cut_runs(text: bytes, starts: np.ndarray, ends: np.ndarray, parts: list[tuple[int, int]]) -> bytes:
+    """The words of ``parts`` (first word, number of words; in order) with the white space of the text.
+
+    Parts that follow each other directly are one run, as in the text.  A line break stands where words
+    are left out; the next run keeps its indent if it starts a line.  A run at an end of the text keeps what is there.
+    """
+    runs: list[list[int]] = []
+    for first, n in parts:
+        if runs and runs[-1][1] == first:
+            runs[-1][1] += n
+        else:
+            runs.append([first, first + n])
+    return b"\n".join(text[text.rfind(b"\n", ends[a - 1], starts[a]) + 1 or starts[a] if a else 0:
+                           ends[b - 1] if b < len(ends) else len(text)] for a, b in runs)
+
+
 def mixed_texts(docs: DataFrame) -> DataFrame:
     """The documents that the mix uses, each with the words that it takes, repeats included, as its text.
 
-    All other columns of ``docs`` stay; n_chars, if there is one, follows the new text.
+    Line breaks, indents and blank lines stay as they are; a line break stands for words that the mix leaves
+    out, and between repeats.  All other columns of ``docs`` stay; n_chars, if there is one, follows the new text.
     """
     _, pieces = mix_documents(docs)
     parts = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "n", "times"))).alias("parts"))
@@ -169,15 +193,15 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             columns = dict(zip(names, batch.column("row").flatten()))
             texts = []
-            for text, taken in zip(columns["text"].to_pylist(), batch.column("parts").to_pylist()):
-                words = re.findall(WORD, text)
+            for text, taken in zip(columns["text"].cast(pa.large_binary()).to_pylist(), batch.column("parts").to_pylist()):
+                starts, ends = word_bounds(text)
                 # all blocks that the mix takes, then those that it takes a second time, and so on
                 turns = range(max(p["times"] for p in taken))
-                texts.append("\n".join(" ".join(w for p in taken if p["times"] > k
-                                                for w in words[p["first"]:p["first"] + p["n"]]) for k in turns))
-            columns["text"] = pa.array(texts, pa.string())
+                texts.append(b"\n".join(cut_runs(text, starts, ends, [(p["first"], p["n"]) for p in taken if p["times"] > k])
+                                        for k in turns))
+            columns["text"] = pa.array(texts, pa.binary()).cast(pa.string())
             if "n_chars" in columns:
-                columns["n_chars"] = pa.array(map(len, texts), pa.int64()).cast(columns["n_chars"].type)
+                columns["n_chars"] = pc.utf8_length(columns["text"]).cast(columns["n_chars"].type)
             yield pa.RecordBatch.from_arrays([*columns.values()], names)
 
     # the input's columns travel as one, so that their names can't clash with those used here

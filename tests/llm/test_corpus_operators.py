@@ -165,6 +165,24 @@ def test_mix_reaches_targets(docs):
     assert sum(words.values()) == pytest.approx(1.5 * sum(len((t or "").split()) for _, t, _ in ROWS), rel=0.02)
 
 
+def test_mixed_texts_keep_lines_and_indents(spark):
+    # a text made up for the test
+    text = "\n  def f(x):\n\n\treturn  x\r\n" + "".join(f"    é{i} = {i}\n" for i in range(300)) + "\n"
+    rows = spark.createDataFrame([(i, text, "a") for i in range(3)], "doc_id long, text string, source string")
+    for mixed in mixing.mixed_texts(rows).collect():
+        # the only source gives half its blocks a second time, after the whole text
+        assert mixed.text.startswith(text + "\n")
+        assert set(mixed.text.splitlines()[305:]) - {""} and len(mixed.text) < 2 * len(text)
+
+
+def test_cut_words_keep_their_white_space():
+    text = "  a b\n\n  c\td\n    é f  g\n".encode()
+    bounds = mixing.word_bounds(text)
+    assert mixing.cut_runs(text, *bounds, [(0, 2), (2, 3), (5, 2)]) == text
+    assert mixing.cut_runs(text, *bounds, [(0, 1), (2, 1), (3, 1), (5, 1)]) == b"  a\n  c\td\nf"
+    assert mixing.cut_runs(text, *bounds, [(1, 1), (4, 3)]) == "b\n    é f  g\n".encode()
+
+
 def test_permutation_takes_each_block_once():
     for size in (1, 2, 7, 1000):
         n = np.full(size, size)
