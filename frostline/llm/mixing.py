@@ -96,38 +96,34 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 
 def mix_slots(spark: SparkSession, plan: pd.DataFrame, seed: int = SEED) -> DataFrame:
-    """shard, source_no, block_no of every slot of the mix."""
+    """shard, position, source_no, block_no of every slot of the mix; the sources of a shard are shuffled."""
     counts = shard_counts(plan["n_slots"].to_numpy(), seed)
     shard, at = np.nonzero(counts)
     runs = pd.DataFrame({"shard": shard, "source_no": plan["source_no"].to_numpy()[at],
                          "n_blocks": plan["n_blocks"].to_numpy()[at],
-                         "first": (np.cumsum(counts, axis=0) - counts)[shard, at], "n": counts[shard, at]})
+                         "first": (np.cumsum(counts, axis=0) - counts)[shard, at], "n": counts[shard, at],
+                         "before": (np.cumsum(counts, axis=1) - counts)[shard, at], "shard_size": counts.sum(axis=1)[shard]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard, source_no, n_blocks, slot = (c.to_numpy() for c in batch.columns)
+            shard, source_no, n_blocks, slot, in_shard, shard_size = (c.to_numpy() for c in batch.columns)
             turn = slot // n_blocks
             key = (source_no * 1_000_003 + turn + seed).astype(np.uint64)
+            position = permuted(in_shard, shard_size, (shard + seed).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(permuted(slot % n_blocks, n_blocks, key))],
-                ["shard", "source_no", "block_no"])
+                [batch.column(0), pa.array(position), batch.column(1), pa.array(permuted(slot % n_blocks, n_blocks, key))],
+                ["shard", "position", "source_no", "block_no"])
 
-    kinds = "shard long, source_no long, n_blocks long, first long, n long"
+    kinds = "shard long, source_no long, n_blocks long, first long, n long, before long, shard_size long"
     slots = spark.createDataFrame(runs.astype("int64"), kinds).repartition(len(counts), "shard").select(
-        "shard", "source_no", "n_blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
-    return slots.transform(in_batches, run, "shard long, source_no long, block_no long")
+        "*", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot")).select(
+        "shard", "source_no", "n_blocks", "slot", (F.col("slot") - F.col("first") + F.col("before")).alias("in_shard"), "shard_size")
+    return slots.transform(in_batches, run, "shard long, position long, source_no long, block_no long")
 
 
-def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
-                  block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """The mix of ``docs`` (doc_id, source, text) as two tables.
-
-    * documents: doc_id, source_no, size (words; null text: 0), source_size, target;
-    * pieces: doc_id, block_no, first, n, times - the document's words from ``first`` on that
-      lie in a block, and how many times the mix takes that block (only blocks that it takes).
-
-    Null is a source of its own and comes last.  Equal input gives an equal mix.
-    """
+def blocks_and_slots(docs: DataFrame, weights: tuple[float, ...], share: float, block_words: int,
+                     seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents as in ``mix_documents``, their parts in blocks (doc_id, source_no, block_no, first, n), and the slots."""
     spark = docs.sparkSession
     n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = staged(docs.select("doc_id", "source", n_words.alias("size")), "sizes")
@@ -144,15 +140,67 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     last = F.least((F.col("block_no") + 1) * block_words - F.col("start"), F.col("size"))
     parts = placed.withColumn("block_no", block).select("doc_id", "source_no", "block_no", first.alias("first"),
                                                         (last - first).alias("n"))
-    taken = mix_slots(spark, plan, seed).groupBy("source_no", "block_no").agg(F.count("*").alias("times"))
+    return numbered, parts, mix_slots(spark, plan, seed)
+
+
+def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+                  block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """The mix of ``docs`` (doc_id, source, text) as two tables.
+
+    * documents: doc_id, source_no, size (words; null text: 0), source_size, target;
+    * pieces: doc_id, block_no, first, n, times - the document's words from ``first`` on that
+      lie in a block, and how many times the mix takes that block (only blocks that it takes).
+
+    Null is a source of its own and comes last.  Equal input gives an equal mix.
+    """
+    numbered, parts, slots = blocks_and_slots(docs, weights, share, block_words, seed)
+    taken = slots.groupBy("source_no", "block_no").agg(F.count("*").alias("times"))
     # both sides grow with the documents, so neither is broadcast
     return numbered, parts.join(taken.hint("merge"), ["source_no", "block_no"]).select("doc_id", "block_no", "first", "n", "times")
 
 
+def mixed_shards(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+                 block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """The documents as in ``mix_documents``, and the mix itself, written to a new folder of the work folder.
+
+    The mix has a row for each slot: shard, position (from 0 in each shard), text (the block's words with their
+    white space, a line break between documents) and parts (doc_id, n: the words that come from each document).
+    """
+    numbered, parts, slots = blocks_and_slots(docs, weights, share, block_words, seed)
+    use = F.struct("first", "n", "shard", "position")
+    uses = (parts.join(slots.hint("merge"), ["source_no", "block_no"])
+            .groupBy("doc_id").agg(F.sort_array(F.collect_list(use)).alias("uses")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses, texts = batch.column("uses"), []
+            first, n, shard, position = uses.flatten().flatten()
+            of_row = np.repeat(np.arange(len(batch)), pc.list_value_length(uses).to_numpy())
+            row = -1
+            for i, a, k in zip(of_row.tolist(), first.to_pylist(), n.to_pylist()):
+                if i != row:
+                    row, text = i, batch.column("text")[i].as_py().encode()
+                    starts, ends = word_bounds(text)
+                texts.append(cut_runs(text, starts, ends, [(a, k)]))
+            yield pa.RecordBatch.from_arrays([shard, position, batch.column("doc_id").take(pa.array(of_row)), n,
+                                              pa.array(texts, pa.binary()).cast(pa.string())],
+                                             ["shard", "position", "doc_id", "n", "text"])
+
+    cut = docs.select("doc_id", "text").join(uses, "doc_id").transform(
+        in_batches, run, f"shard long, position long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, text string")
+    # only blocks that may have words of several documents are shuffled to be joined
+    whole = cut.where(F.col("n") == block_words).select("shard", "position", "text", F.array(F.struct("doc_id", "n")).alias("parts"))
+    split = (cut.where(F.col("n") < block_words).groupBy("shard", "position")
+             .agg(F.sort_array(F.collect_list(F.struct("doc_id", "n", "text"))).alias("cut"))
+             .select("shard", "position", F.array_join("cut.text", "\n").alias("text"),
+                     F.transform("cut", lambda c: F.struct(c["doc_id"], c["n"])).alias("parts")))
+    return numbered, staged(whole.unionByName(split), "mix", compression="zstd")
+
+
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its words, its source's words and target, and the words that the mix takes from it."""
-    rows, pieces = mix_documents(documents(spark, folder))
-    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("times")).alias("taken"))
+    """Write the mix; every document with its words, its source's words and target, and its words in the mix."""
+    rows, mix = mixed_shards(documents(spark, folder))
+    taken = mix.select(F.inline("parts")).groupBy("doc_id").agg(F.sum("n").alias("taken"))
     return rows.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target",
                                                      F.coalesce("taken", F.lit(0)).alias("taken"), "source_no")
 

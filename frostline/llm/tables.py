@@ -19,14 +19,14 @@ SLOTS_PER_ROW = 1 << 15
 BATCH_BYTES = 8 << 20
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
 
     The table cuts the lineage: a lost executor costs no more than the step that
     reads it, and several readers don't compute ``df`` again.
     """
     path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -165,6 +165,25 @@ def test_mix_reaches_targets(docs):
     assert sum(words.values()) == pytest.approx(1.5 * sum(len((t or "").split()) for _, t, _ in ROWS), rel=0.02)
 
 
+def test_shards_hold_every_slot_of_the_mix(docs):
+    _, pieces = mixing.mix_documents(docs, block_words=8)
+    taken = by_id(pieces.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("times")).alias("taken")), "taken")
+    texts, sources = {i: (t or "").split() for i, t, _ in ROWS}, {i: s for i, _, s in ROWS}
+    slots = sorted(mixing.mixed_shards(docs, block_words=8)[1].collect(), key=lambda r: (r.shard, r.position))
+    assert [(r.shard, r.position) for r in slots] == [(0, i) for i in range(len(slots))]
+    found = collections.Counter()
+    for r in slots:
+        words = r.text.split()
+        assert len(words) == sum(p.n for p in r.parts) <= 8
+        for p in r.parts:
+            assert " ".join(words[:p.n]) in " ".join(texts[p.doc_id])
+            words = words[p.n:]
+            found[p.doc_id] += p.n
+    assert found == taken
+    order = [sources[r.parts[0].doc_id] for r in slots]
+    assert sum(a != b for a, b in zip(order, order[1:])) > 10  # sources are mixed, not one after the other
+
+
 def test_mixed_texts_keep_lines_and_indents(spark):
     # a text made up for the test
     text = "\n  def f(x):\n\n\treturn  x\r\n" + "".join(f"    é{i} = {i}\n" for i in range(300)) + "\n"
