@@ -49,8 +49,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def queued_files(spark: SparkSession, queue: str) -> DataFrame:
-    """Stream of the queue's files, one piece in each micro-batch."""
-    return spark.readStream.schema(QUEUE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(queue)
+    """Stream of the queue's files, one piece in each micro-batch.
+
+    A piece is often a single row group, which one task reads; its files are then dealt out to all cores for parsing.
+    """
+    files = spark.readStream.schema(QUEUE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(queue)
+    return files.repartition(spark.sparkContext.defaultParallelism)
 
 
 def folder_files(spark: SparkSession, root: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:

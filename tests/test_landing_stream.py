@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from frostline.plans import landing
 from frostline.sources.tables import Tables
 from frostline.streaming import landing as streams
@@ -25,6 +27,13 @@ def test_queued_files_are_taken_once_in_bounded_batches(spark, small_dir, tmp_pa
     assert streams.read_envelopes(spark, f"{tmp_path}/silver").count() == envelopes.count()
 
 
+def test_files_of_one_piece_are_dealt_out_to_all_cores(spark, small_dir, tmp_path):
+    streams.queue_files(Tables(spark, small_dir).landing_files.coalesce(1), f"{tmp_path}/queue")
+    tasks = streams.queued_files(spark, f"{tmp_path}/queue").select("path", F.spark_partition_id().alias("task"))
+    tasks.writeStream.format("memory").queryName("dealt").trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("dealt").select("task").distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_plain_files_of_a_folder(spark, tmp_path):
     # a small file made up for the test
     folder = tmp_path / "landing/Processed/WMS/01/2026-November/03/DOCUMENT"
