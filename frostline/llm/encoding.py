@@ -10,6 +10,7 @@ matter (runs of white space) are encoded as they are.  Words are told apart by 6
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -18,12 +19,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from frostline.llm.words import MIX
+from frostline.llm.words import MIX, WHITE_SPACE, byte_table, split_words
 
 # Distinct words that a Python worker remembers between batches; with more it starts afresh.
 REMEMBERED_WORDS = 2_000_000
-# Words encoded in one call of the tokenizer.
-CALL_WORDS = 10_000
+# Words encoded in one call of the tokenizer, and words that it takes as one text.
+CALL_WORDS, JOINED_WORDS = 10_000, 100
+# Words that may be joined: white space only before them.
+JOINABLE = re.compile(r" ?\S+")
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -32,17 +35,32 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def encoder(path: str, with_chars: bool = False) -> WordEncoder:
+    return WordEncoder(path, with_chars)
+
+
+def flags(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
+def copied(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions of runs that start at ``places``, one run after the other."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(places - ends + counts, counts)
 
 
 class WordEncoder:
-    def __init__(self, path: str):
+    """Encodes batches of texts; ``with_chars`` also gives the first character of each id, which takes longer."""
+
+    separator = "\n"  # has an id of its own between words
+
+    def __init__(self, path: str, with_chars: bool = False):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a control token's name in a text is ordinary text
+        self.with_chars = with_chars
+        (self.separator_id,) = self.tokenizer.encode(self.separator, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -52,19 +70,38 @@ class WordEncoder:
 
     def _add(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode ``words`` and append their ids; returns where each word's ids lie and how many they are."""
-        ids, chars, counts = [self.ids], [self.chars], []
-        for i in range(0, len(words), CALL_WORDS):
-            done = self.tokenizer.encode_batch(words[i:i + CALL_WORDS], add_special_tokens=False)
+        ids, chars, counts = [self.ids], [self.chars], np.zeros(len(words), np.int64)
+        joined = [] if self.with_chars else [i for i, w in enumerate(words) if self._joinable(w)]
+        alone = np.ones(len(words), bool)
+        alone[joined] = False
+        alone = np.flatnonzero(alone).tolist()
+        for i in range(0, len(alone), CALL_WORDS):
+            some = alone[i:i + CALL_WORDS]
+            done = self.tokenizer.encode_batch([words[k] for k in some], add_special_tokens=False)
             lists = [e.ids for e in done]
-            counts += map(len, lists)
+            counts[some] = [*map(len, lists)]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            chars.append(np.fromiter((a for e in done for a, _ in e.offsets), np.int32))
-        counts = np.array(counts, np.int64)
-        places = np.cumsum(counts) - counts + len(self.ids)
+            if self.with_chars:
+                chars.append(np.fromiter((a for e in done for a, _ in e.offsets), np.int32))
+        for i in range(0, len(joined), CALL_WORDS):
+            some = joined[i:i + CALL_WORDS]
+            texts = [self.separator.join([words[k] for k in some[j:j + JOINED_WORDS]]) + self.separator
+                     for j in range(0, len(some), JOINED_WORDS)]
+            done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            found = np.concatenate([np.array(e.ids, np.uint32) for e in done])
+            ends = np.flatnonzero(found == self.separator_id)
+            counts[some] = np.diff(ends, prepend=-1) - 1
+            ids.append(np.delete(found, ends))
+        order = np.array(alone + joined, np.int64)
+        places = np.empty(len(words), np.int64)
+        places[order] = np.cumsum(counts[order]) - counts[order] + len(self.ids)
         self.ids, self.chars = np.concatenate(ids), np.concatenate(chars)
         return places, counts
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _joinable(self, word: str) -> bool:
+        return JOINABLE.fullmatch(word) is not None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
         """All ids of ``texts`` (null: empty), each id's first character in its text, where each text's ids start."""
         if len(self.keys) > REMEMBERED_WORDS or len(self.ids) > 8 * REMEMBERED_WORDS:
             self._forget()
@@ -78,15 +115,16 @@ class WordEncoder:
         distinct = np.asarray(coded.dictionary.to_pandas(), dtype=object)
         sizes = pc.utf8_length(coded.dictionary).to_numpy(zero_copy_only=False).astype(np.int64)
 
-        is_break = np.array([w == "\n" for w in distinct], bool)
+        is_break = flags(pc.equal(coded.dictionary, "\n"))
         breaks = is_break[codes]
         after_break = np.append(False, breaks[:-1])[:len(codes)]
         last = np.zeros(len(codes), bool)
         last[starts[1:] - 1] = True
         after_break[starts[:-1]] = False
         # a cut at a space or line break is sure where the characters around the white space aren't white space
-        open_end = (np.array([not w or w[-1].isspace() for w in distinct], bool) & ~is_break)[codes] & ~last
-        open_start = np.array([not w or w[0].isspace() for w in distinct], bool)[codes] & after_break
+        trimmed = lambda trim: flags(pc.or_(pc.equal(coded.dictionary, ""), pc.not_equal(coded.dictionary, trim(coded.dictionary))))
+        open_end = (trimmed(pc.utf8_rtrim_whitespace) & ~is_break)[codes] & ~last
+        open_start = trimmed(pc.utf8_ltrim_whitespace)[codes] & after_break
         unsure = np.cumsum(np.append(0, open_end | (open_start & ~(last & (sizes[codes] == 0)))))
         whole = np.flatnonzero(unsure[starts[1:]] > unsure[starts[:-1]])
 
@@ -110,8 +148,9 @@ class WordEncoder:
         if len(whole):
             places[heads], counts[heads] = raw_places, raw_counts
         ends = np.cumsum(counts)
-        source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(places - ends + counts, counts)
-        return self.ids[source], self.chars[source] + np.repeat(begins, counts), np.append(0, ends)[starts]
+        source = copied(places, counts)
+        chars = self.chars[source] + np.repeat(begins, counts) if self.with_chars else None
+        return self.ids[source], chars, np.append(0, ends)[starts]
 
     def _looked_up(self, distinct: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of the words ``used`` lie (twice a word's number, and 1 more with a space before it)."""
@@ -129,3 +168,25 @@ class WordEncoder:
             ((self.keys, keys[new]), (self.places, places), (self.counts, counts)))
         at = np.searchsorted(self.keys, keys)
         return self.places[at], self.counts[at]
+
+
+class SpacelessEncoder(WordEncoder):
+    """For tokenizers that drop white space: every word is encoded by itself."""
+
+    separator = " \x01 "
+
+    def _joinable(self, word: str) -> bool:
+        return "\x01" not in word
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, None, np.ndarray]:
+        if len(self.keys) > REMEMBERED_WORDS or len(self.ids) > 8 * REMEMBERED_WORDS:
+            self._forget()
+        codes, starts, distinct = split_words(texts, byte_table(WHITE_SPACE, lower=False))
+        places, counts = self._looked_up(np.asarray(distinct.to_pandas(), dtype=object), 2 * np.arange(len(distinct)))
+        places, counts = places[codes], counts[codes]
+        return self.ids[copied(places, counts)], None, np.concatenate([[0], np.cumsum(counts)])[starts]
+
+
+@lru_cache(maxsize=1)
+def spaceless_encoder(path: str) -> SpacelessEncoder:
+    return SpacelessEncoder(path)

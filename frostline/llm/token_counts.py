@@ -40,7 +40,7 @@ def section_token_counts(docs: DataFrame, tokenizer: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            _, chars, token_at = encoder(tokenizer).encode(batch.column("text"))
+            _, chars, token_at = encoder(tokenizer, with_chars=True).encode(batch.column("text"))
             starts, counts = sections(batch.column("text"))
             rows = np.arange(len(batch))
             of_section = np.repeat(rows, counts)

@@ -39,6 +39,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFr
     """doc_id, n_ids, ids: the token ids of each whole text (null: empty), ``end_id`` after them.
 
     Ids are little-endian numbers of two bytes if the vocabulary allows it, else of four.
+    Between the documents lie rows with ``counts`` alone: how often each id, from 0 on, occurs in the rows before.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,10 +50,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFr
             ends = starts + np.arange(len(starts))
             values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch),
                                                       [None, pa.py_buffer(ends * width), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends)), values.cast(pa.binary())],
-                                             ["doc_id", "n_ids", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends)), values.cast(pa.binary()),
+                                              pa.nulls(len(batch), pa.binary())], names)
+            row = [None, None, None, np.bincount(ids).astype("<i8").tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, run, "doc_id long, n_ids long, ids binary")
+    names, kinds = ["doc_id", "n_ids", "ids", "counts"], [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        in_batches, run, "doc_id long, n_ids long, ids binary, counts binary")
 
 
 def id_array(n_ids: int, ids: pa.Scalar) -> np.ndarray:
@@ -60,21 +65,27 @@ def id_array(n_ids: int, ids: pa.Scalar) -> np.ndarray:
     return np.frombuffer(buffer, f"<u{buffer.size // n_ids}")
 
 
-def id_frequencies(encoded: DataFrame) -> DataFrame:
-    """token, freq: the coder's frequency of each id, from counts over all documents."""
+def summed_counts(encoded: DataFrame) -> DataFrame:
+    """token, n: the sum of the ``counts`` rows; no more rows than the vocabulary."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for n_ids, ids in zip(batch.column("n_ids").to_pylist(), batch.column("ids")):
-                found = np.bincount(id_array(n_ids, ids))
+            for counts in batch.column("counts"):
+                found = np.frombuffer(counts.as_buffer(), "<i8")
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[:len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
-    counts = encoded.select("n_ids", "ids").transform(in_batches, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    rows = encoded.select("counts").where("counts is not null")
+    return rows.transform(in_batches, add, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def id_frequencies(encoded: DataFrame) -> DataFrame:
+    """token, freq: the coder's frequency of each id, from counts over all documents."""
+    counts = summed_counts(encoded)
     rows = counts.orderBy("token").toPandas()  # no more rows than the vocabulary
     rows["freq"] = quantised(rows["n"].to_numpy()).astype(np.int64) if len(rows) else []
     return encoded.sparkSession.createDataFrame(rows[["token", "freq"]].astype("int64"), "token long, freq long")
@@ -95,6 +106,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     spark = docs.sparkSession
     encoded = staged(encode_documents(docs, tokenizer, end_id), "ids")
     id_frequencies(encoded).coalesce(1).write.parquet(f"{folder}/frequencies")
+    encoded = encoded.where("counts is null").drop("counts")
     freqs = frequency_array(spark.read.parquet(f"{folder}/frequencies"))
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = np.unique(encoded.approxQuantile("doc_id", [i / n_ranges for i in range(1, n_ranges)], 0.2 / n_ranges)

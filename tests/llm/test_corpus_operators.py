@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from frostline.llm import (chat, contamination, encoding, exact_dedup, line_dedup, mixing, near_duplicates, personal_data,
                            quality, range_coder, token_counts, token_files)
@@ -20,6 +21,7 @@ ROWS = [
     (5, None, "b"), (6, "", "a"), (7, " \t\n", None), (8, "one two", "b"), (9, "One  two", "b"), (10, "one two", "a"),
     (11, LONG, "a"), (12, LONG + " end", "c"), (13, "é à 日本 語\n\nfin\n", "c"), (14, "a\nA \nb", "c"),
     (15, "mail jo.x@mail.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, ip 10.0.0.256 10.0.0.25", "a"),
+    (17, "a <|endoftext|> b<|endoftext|>\n c", "b"),
     (16, "iban GB82 WEST 1234 5698 7654 32 and 4111 1111 1111 1112", "a"),
 ]
 
@@ -115,21 +117,24 @@ def test_contaminated_words(docs, monkeypatch):
 
 def test_token_files_give_back_all_ids(docs, tmp_path):
     path = encoding.tokenizer_path()
+    tokenizer = Tokenizer.from_file(path)
     token_files.write_token_files(docs, str(tmp_path / "tokens"), path, end_id=0)
     got = by_id(token_files.read_token_files(docs.sparkSession, str(tmp_path / "tokens")), "start", "ids")
     start = 0
-    for i, text, _ in ROWS:
-        ids = encoding.encoder(path).tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    for i, text, _ in sorted(ROWS):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         assert got[i][0] == start and np.frombuffer(got[i][1], "<u4").tolist() == ids
         start += len(ids)
 
 
 def test_words_encode_as_running_text():
     texts = ["", None, "a  b", " a", "a ", "x\n\ny", "a\n b", "a \nb", "\n", "a.\nB c", "a  b", "<|endoftext|> a", "don't 'll"]
-    encoder = encoding.WordEncoder(encoding.tokenizer_path())
-    ids, chars, starts = encoder.encode(pa.array(texts))
+    tokenizer = Tokenizer.from_file(encoding.tokenizer_path())
+    ids, chars, starts = encoding.WordEncoder(encoding.tokenizer_path(), with_chars=True).encode(pa.array(texts))
+    only_ids, none, _ = encoding.WordEncoder(encoding.tokenizer_path()).encode(pa.array(texts))
+    assert (only_ids == ids).all() and none is None
     for i, text in enumerate(texts):
-        want = encoder.tokenizer.encode(text or "", add_special_tokens=False)
+        want = tokenizer.encode(text or "", add_special_tokens=False)
         assert ids[starts[i]:starts[i + 1]].tolist() == want.ids
         assert chars[starts[i]:starts[i + 1]].tolist() == [a for a, _ in want.offsets]
 
@@ -210,7 +215,7 @@ def test_permutation_takes_each_block_once():
 
 def test_personal_data_spans(docs):
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
-    text, other = ROWS[14][1], ROWS[15][1]
+    text, other = (next(t for i, t, _ in ROWS if i == wanted) for wanted in (15, 16))
     place = lambda text, kind, part: (kind, text.index(part), text.index(part) + len(part))
     assert got.pop(15) == [place(text, "email", "jo.x@mail.example.com"), place(text, "phone", "+1 (555) 010-9999"),
                            place(text, "card", "4111 1111 1111 1111"), ("ip", len(text) - 9, len(text))]
