@@ -76,6 +76,11 @@ def landing_manifest(files: DataFrame) -> DataFrame:
     return files.select("path", *manifest_columns())
 
 
+def of_type(files: DataFrame, file_type: str) -> DataFrame:
+    """The files of one type; the contents of others aren't read further."""
+    return files.where(file_type_of(F.get(F.split("path", "/"), 5)) == file_type)
+
+
 def select_file_batch(files: DataFrame, n: int = BATCH_FILES, k: int = BATCH_SNAPSHOTS) -> DataFrame:
     """The next run's batch: the oldest ``n`` ordinary files and the oldest ``k`` snapshot files.
 
