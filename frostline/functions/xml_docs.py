@@ -131,7 +131,7 @@ def _element(el: ET.Element, lists: set[str], expected: dict[str, dict]):
     attrs = {_local(k): v for k, v in el.attrib.items() if _local(k) != "nil"}
     children = list(el)
     if not children:
-        text = (el.text or "").strip()
+        text = el.text if (el.text or "").strip() else ""  # white space around a value stays
         if attrs:
             if text:
                 attrs["text"] = text

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from frostline.operators.tables import VersionedTable
+from frostline.operators.tables import TableGroup
 from frostline.plans import commitments, flash, landing, manual_kpi
 from frostline.sources.tables import Tables
 
@@ -36,14 +36,14 @@ def test_a_file_cut_inside_a_quoted_field_is_rejected_whole(spark):
 
 
 def test_reloading_one_date_keeps_the_others(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "manual"))
+    table = TableGroup(spark, str(tmp_path / "manual"))
     for day, customer in (("20261120", "A"), ("20261121", "B"), ("20261121", "C")):
         body = bytearray(MANUAL.format(day=day, customer=customer), "utf-8")
         path = f"Processed/S/F/2026-November/21/MANUAL_KPI/S_F_{day}000000_1.xml"
         files = spark.createDataFrame([(path, dt.datetime(2026, 11, 22), len(body), body)],
                                       "path string, modification_time timestamp_ntz, length long, content binary")
-        manual_kpi.reload_manual_kpis(table, files)
-    assert {(str(r.report_date), r.customer_id) for r in table.read().collect()} == {("2026-11-20", "A"), ("2026-11-21", "C")}
+        rows = manual_kpi.reload_manual_kpis(table, files)
+    assert {(str(r.report_date), r.customer_id) for r in rows.collect()} == {("2026-11-20", "A"), ("2026-11-21", "C")}
 
 
 def test_every_landing_file_counts_once(spark, sf_dir):

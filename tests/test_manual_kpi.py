@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
-from frostline.operators.tables import VersionedTable
+from frostline.operators.tables import TableGroup
 from frostline.plans import landing, manual_kpi
 
 
@@ -27,11 +27,11 @@ def test_newest_file_wins_whole(spark):
          bytearray(b"<Manual_KPI><broken")),
     ]
     files = spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, content binary")
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="manual-"))
-    first = sorted((r.customer_id, int(r.current_units), r.pallet_capacity)
+    table = TableGroup(spark, tempfile.mkdtemp(prefix="manual-"))
+    first = sorted((r.customer_id, int(r.current_units), r.current_pallet_capacity)
                    for r in manual_kpi.reload_manual_kpis(table, files).collect())
     assert first == [("C1", 10, 200), ("C4", 40, 200)]
-    again = sorted((r.customer_id, int(r.current_units), r.pallet_capacity)
+    again = sorted((r.customer_id, int(r.current_units), r.current_pallet_capacity)
                    for r in manual_kpi.reload_manual_kpis(table, files).collect())
     assert again == first
 
@@ -45,6 +45,21 @@ def test_the_time_in_the_name_decides_and_not_the_arrival(spark):
     assert row.current_units == 1
 
 
+def test_a_load_keeps_other_sites_and_newer_files(spark, tmp_path):
+    # submissions made up for the test: two sites, then a newer and an older file of the first one
+    table = TableGroup(spark, str(tmp_path / "manual"))
+
+    def load(*files):
+        rows = [(f"Processed/PWR/{site}/2026-November/20/MANUAL_KPI/PWR_{site}_202611200{hour}0000_1.xml",
+                 dt.datetime(2026, 11, 21), bytearray(_file([("C", units)], units))) for site, hour, units in files]
+        df = spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, content binary")
+        return {r.sender: int(r.current_units) for r in manual_kpi.reload_manual_kpis(table, df).collect()}
+
+    assert load(("01", 5, 1), ("02", 5, 2)) == {"PWR_01": 1, "PWR_02": 2}
+    assert load(("01", 7, 3)) == {"PWR_01": 3, "PWR_02": 2}
+    assert load(("01", 6, 4)) == load(("01", 7, 3)) == {"PWR_01": 3, "PWR_02": 2}
+
+
 def test_sources_side_by_side(spark):
     day = dt.date(2026, 11, 20)
     names = list(manual_kpi.COMPARED)
