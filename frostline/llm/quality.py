@@ -2,15 +2,15 @@
 
 Both views are logistic regressions on the presence of hashed features.  The text view sees
 words, word beginnings and word shapes; the metadata view sees source, language and layout
-(lengths, lines, shares of capitals, symbols and repeats).  In each round a view labels
-the documents of an unlabelled pool that it is sure of, and the other view learns from them.
-At the end both are calibrated on labelled documents that neither has learned from, joined,
+(lengths, lines, shares of capitals, symbols and repeats).  In each round both views score all
+unlabelled documents; the other view learns from those that a view is surest of.  At the end both are calibrated on labelled documents that neither has learned from, joined,
 and applied to every document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,17 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents, in_batches
+from frostline.llm.tables import documents, in_batches, staged
 from frostline.llm.words import WHITE_SPACE, byte_table, split_words, text_slices
 
-# The classifiers learn from at most so many labelled documents and a pool of so many unlabelled ones.
-MOST_LABELLED, POOL = 20_000, 5_000
-ROUNDS, SURE, MOST_TAUGHT = 2, 0.98, 500
-HELD_OUT = 4  # every fourth labelled document calibrates
+# The classifiers learn from at most so many labelled documents.
+MOST_LABELLED = 20_000
+# In round n a view teaches the other the n * TAUGHT surest good and bad documents of all, if it is this sure.
+ROUNDS, SURE, TAUGHT = 3, 0.98, 500
+TAUGHT_WEIGHT = 0.03  # of a document labelled by the other view, beside 1 for a given label
+HELD_OUT = 4  # one labelled document in four calibrates
 SLOTS = 1 << 20
 # A feature counts if its share of good and of bad documents differ by so many standard errors.
 LEAST_Z, LEAST_DOCUMENTS = 4.0, 3
-STEPS, RATE, SHRINK = 80, 0.5, 1e-4
+STEPS, RATE, SHRINK = 300, 0.5, 1e-4
 
 SHORT_BYTES = 128
 CASED_WORDS = byte_table(WHITE_SPACE, lower=False)
@@ -82,12 +84,12 @@ def metadata_features(batch: pa.RecordBatch, codes: np.ndarray, starts: np.ndarr
 class View:
     """Logistic regression on the presence of features."""
 
-    def __init__(self, rows: list[np.ndarray], good: np.ndarray):
+    def __init__(self, rows: list[np.ndarray], good: np.ndarray, weight: np.ndarray):
+        """``weight`` says how much each row counts in the fit."""
         of_row, slots = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
-        n_good, n_bad = good.sum(), (~good).sum()
-        in_good = np.bincount(slots[good[of_row]], minlength=SLOTS)
-        in_bad = np.bincount(slots[~good[of_row]], minlength=SLOTS)
-        share = (in_good + in_bad) / len(rows)
+        n_good, n_bad = weight[good].sum(), weight[~good].sum()
+        in_good, in_bad = (np.bincount(slots[part[of_row]], weight[of_row][part[of_row]], SLOTS) for part in (good, ~good))
+        share = (in_good + in_bad) / weight.sum()
         error = np.sqrt(share * (1 - share) * (1 / n_good + 1 / n_bad)) + 1e-9
         used = (np.abs(in_good / n_good - in_bad / n_bad) >= LEAST_Z * error) & (in_good + in_bad >= LEAST_DOCUMENTS)
         keep = used[slots]
@@ -96,7 +98,7 @@ class View:
         squares, bias_square = np.full(len(weights), 1e-8), 1e-8
         for _ in range(STEPS):
             sums = np.bincount(of_row, weights[slots], len(rows)) + self.bias
-            off = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) - good
+            off = (1 / (1 + np.exp(-np.clip(sums, -30, 30))) - good) * weight
             slope = np.bincount(slots, off[of_row], len(weights)) / len(rows) + SHRINK * weights
             squares += slope ** 2
             bias_square += off.mean() ** 2
@@ -125,36 +127,34 @@ def fitted(inputs: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
     return w[:-1], float(w[-1])
 
 
+VIEWS = ["words", "page"]
+
+
 class QualityModel:
     """Two calibrated views and how they are joined.  Without labels of both kinds every document is good."""
 
-    def __init__(self, sample: pd.DataFrame):
+    def __init__(self, known: pd.DataFrame):
+        """``known`` has the features of labelled documents, ``good``, and which ones are ``held`` back to calibrate."""
         self.views: list[View] = []
-        known = sample[sample["good"].notna()].reset_index(drop=True)
-        good = known["good"].to_numpy(bool)
-        held = np.arange(len(known)) % HELD_OUT == 0
-        if min(good[held].sum(), (~good[held]).sum(), good[~held].sum(), (~good[~held]).sum()) < 1:
-            return
-        names = ["words", "page"]
-        rows = {v: [np.frombuffer(x, "<i4") for x in known[v]] for v in names}
-        pool = {v: [np.frombuffer(x, "<i4") for x in sample.loc[sample["good"].isna(), v]] for v in names}
-        part = lambda values, mask: [x for x, m in zip(values, mask) if m]
-        taught: dict[str, dict[int, bool]] = {v: {} for v in names}  # labels for pool documents from the other view
-        for turn in range(ROUNDS + 1):
-            self.views = []
-            for v in names:
-                view = View(part(rows[v], ~held) + [pool[v][i] for i in taught[v]],
-                            np.concatenate([good[~held], np.array([*taught[v].values()], bool)]))
-                view.calibrate(part(rows[v], held), good[held])
-                self.views.append(view)
-            if turn == ROUNDS or not pool["words"]:
-                break
-            for view, v, other in zip(self.views, names, names[::-1]):
-                p = 1 / (1 + np.exp(-(view.raw(pool[v]) * view.scale + view.shift)))
-                for label, sure in ((True, p), (False, 1 - p)):
-                    most = np.argsort(-sure, kind="stable")[:MOST_TAUGHT * (turn + 1)]
-                    taught[other].update((int(i), label) for i in most if sure[i] >= SURE)
-        both = np.column_stack([w.raw(part(rows[v], held)) * w.scale + w.shift for w, v in zip(self.views, names)])
+        self.good, self.held = known["good"].to_numpy(bool), known["held"].to_numpy(bool)
+        self.rows = {v: [np.frombuffer(x, "<i4") for x in known[v]] for v in VIEWS}
+        if all((self.good[part] == label).any() for part in (self.held, ~self.held) for label in (True, False)):
+            self.learn({v: known[:0] for v in VIEWS})
+
+    def _part(self, view: str, mask: np.ndarray) -> list[np.ndarray]:
+        return [x for x, m in zip(self.rows[view], mask) if m]
+
+    def learn(self, taught: dict[str, pd.DataFrame]) -> None:
+        """Fit each view to the labelled documents and those that the other view has labelled for it."""
+        good, held = self.good, self.held
+        self.views = []
+        for v in VIEWS:
+            view = View(self._part(v, ~held) + [np.frombuffer(x, "<i4") for x in taught[v][v]],
+                        np.concatenate([good[~held], taught[v]["good"].to_numpy(bool)]),
+                        np.repeat([1.0, TAUGHT_WEIGHT], [(~held).sum(), len(taught[v])]))
+            view.calibrate(self._part(v, held), good[held])
+            self.views.append(view)
+        both = np.column_stack([w.raw(self._part(v, held)) * w.scale + w.shift for w, v in zip(self.views, VIEWS)])
         self.joined, self.shift = fitted(both, good[held])
 
     def scores(self, batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -172,25 +172,64 @@ class QualityModel:
         return [1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (sure[:, 0], sure[:, 1], sure @ self.joined + self.shift)]
 
 
-def learning_sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """words, page (feature slots) and good of a fixed, bounded choice of labelled and unlabelled documents."""
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, good (null: not labelled) of every document."""
+    marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    known = marks.where("quality is not null").select("doc_id", good.alias("good"))
+    return docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left")
+
+
+def learning_features(docs: DataFrame, chosen: DataFrame) -> pd.DataFrame:
+    """words and page (feature slots) of the ``chosen`` documents with their other columns; a bounded choice."""
+    others = [c for c in chosen.columns if c != "doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             codes, starts, slots = text_features(batch.column("text"))
             page = metadata_features(batch, codes, starts).astype("<i4")
             words = [np.unique(slots[codes[a:b]]).astype("<i4").tobytes() for a, b in zip(starts[:-1], starts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([p.tobytes() for p in page], pa.binary()),
-                                              batch.column("good")], ["words", "page", "good"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(words, pa.binary()), pa.array([p.tobytes() for p in page], pa.binary()),
+                 *[batch.column(c) for c in others]], ["doc_id", "words", "page", *others])
 
-    marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    ids = docs.select("doc_id").join(marks.where("quality is not null").select("doc_id", good.alias("good")), "doc_id", "left")
-    mixed = F.xxhash64("doc_id"), "doc_id"
-    chosen = (ids.where("good is not null").orderBy(*mixed).limit(MOST_LABELLED)
-              .unionByName(ids.where("good is null").orderBy(*mixed).limit(POOL)))
-    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
-    return rows.transform(in_batches, run, "words binary, page binary, good boolean").toPandas()
+    rows = docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
+    schema = ", ".join(["doc_id long, words binary, page binary", *[f"{c} {chosen.schema[c].dataType.simpleString()}" for c in others]])
+    # in one order, so that the model doesn't depend on how the rows were dealt out
+    return rows.transform(in_batches, run, schema).toPandas().sort_values(["doc_id", *others], ignore_index=True)
+
+
+def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """doc_id and the chances that it is good: by its words, by its page, and by both."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, model.scores(batch))],
+                                             ["doc_id", "text_score", "page_score", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").transform(
+        in_batches, run, "doc_id long, text_score double, page_score double, score double")
+
+
+def trained_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from the labels, then let each view label the documents that it is surest of for the other one."""
+    marks = staged(labelled(docs, labels), "labels")
+    mixed = F.xxhash64("doc_id")
+    held = (F.pmod(mixed, F.lit(HELD_OUT)) == 0).alias("held")
+    known = marks.where("good is not null").orderBy(mixed, "doc_id").limit(MOST_LABELLED).select("doc_id", "good", held)
+    model = QualityModel(learning_features(docs, known))
+    unknown = docs.join(marks.where("good is null"), "doc_id", "left_semi")
+    for turn in range(1, ROUNDS + 1 if model.views else 0):
+        scores = staged(scored(unknown, model), "round")
+        surest = []
+        for learner, score, own in zip(VIEWS[::-1], ("text_score", "page_score"), ("page_score", "text_score")):
+            for good, sure in ((True, F.col(score)), (False, 1 - F.col(score))):
+                agrees = (F.col(own) >= 0.5) == good  # a page can't show that its words are an insult
+                surest.append(scores.where((sure >= SURE) & agrees).orderBy(sure.desc(), mixed, "doc_id").limit(TAUGHT * turn)
+                              .select("doc_id", F.lit(learner).alias("learner"), F.lit(good).alias("good")))
+        taught = learning_features(docs, reduce(DataFrame.unionByName, surest))
+        model.learn({v: taught[taught["learner"] == v] for v in VIEWS})
+    return model
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -200,16 +239,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Scores are chances of being good, and ``keep`` is a score of at least a half.  A null text
     counts as empty; without labels of both kinds every score is 1.
     """
-    model = QualityModel(learning_sample(docs, labels))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            scores = model.scores(batch)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, scores), pa.array(scores[2] >= 0.5)],
-                                             ["doc_id", "text_score", "page_score", "score", "keep"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").transform(
-        in_batches, run, "doc_id long, text_score double, page_score double, score double, keep boolean")
+    return scored(docs, trained_model(docs, labels)).withColumn("keep", F.col("score") >= 0.5)
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
