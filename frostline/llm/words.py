@@ -8,6 +8,8 @@ table unchanged, so non-ASCII characters stay whole.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +40,15 @@ PLAIN_WORDS = byte_table(WHITE_SPACE)
 LETTER_WORDS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers outlive their tasks and would keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in pieces of about ``max_bytes`` of text, at least one row each."""
@@ -48,7 +59,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
-        pa.default_memory_pool().release_unused()  # workers outlive a task and would keep it
+        pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def translated(texts: pa.Array, table: np.ndarray) -> pa.Array:
