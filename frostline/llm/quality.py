@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.tables import documents, in_batches, staged
-from frostline.llm.words import WHITE_SPACE, byte_table, split_words, text_slices
+from frostline.llm.words import WHITE_SPACE, byte_table, give_back_memory, split_words, text_slices
 
 # The classifiers learn from at most so many labelled documents.
 MOST_LABELLED = 20_000
@@ -86,14 +86,16 @@ class View:
 
     def __init__(self, rows: list[np.ndarray], good: np.ndarray, weight: np.ndarray):
         """``weight`` says how much each row counts in the fit."""
-        of_row, slots = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
         n_good, n_bad = weight[good].sum(), weight[~good].sum()
-        in_good, in_bad = (np.bincount(slots[part[of_row]], weight[of_row][part[of_row]], SLOTS) for part in (good, ~good))
+        in_good, in_bad = np.zeros((2, SLOTS))
+        for row, label, w in zip(rows, good.tolist(), weight.tolist()):
+            np.add.at(in_good if label else in_bad, row, w)
         share = (in_good + in_bad) / weight.sum()
         error = np.sqrt(share * (1 - share) * (1 / n_good + 1 / n_bad)) + 1e-9
         used = (np.abs(in_good / n_good - in_bad / n_bad) >= LEAST_Z * error) & (in_good + in_bad >= LEAST_DOCUMENTS)
-        keep = used[slots]
-        of_row, slots = of_row[keep], (np.cumsum(used) - 1)[slots[keep]]
+        number = (np.cumsum(used) - 1).astype(np.int32)
+        rows = [number[row[used[row]]] for row in rows]
+        of_row, slots = np.repeat(np.arange(len(rows), dtype=np.int32), [*map(len, rows)]), np.concatenate(rows)
         weights, self.bias = np.zeros(used.sum()), float(np.log(n_good / n_bad))
         squares, bias_square = np.full(len(weights), 1e-8), 1e-8
         for _ in range(STEPS):
@@ -109,8 +111,7 @@ class View:
         self.scale, self.shift = 1.0, 0.0
 
     def raw(self, rows: list[np.ndarray]) -> np.ndarray:
-        of_row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        return np.bincount(of_row, self.weights[np.concatenate(rows)], len(rows)) + self.bias
+        return np.array([self.weights[row].sum(dtype=np.float64) for row in rows]) + self.bias
 
     def calibrate(self, rows: list[np.ndarray], good: np.ndarray) -> None:
         (self.scale,), self.shift = fitted(self.raw(rows)[:, None], good)
@@ -130,32 +131,37 @@ def fitted(inputs: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
 VIEWS = ["words", "page"]
 
 
-class QualityModel:
-    """Two calibrated views and how they are joined.  Without labels of both kinds every document is good."""
+class Lessons:
+    """Features of labelled documents, ``good``, and which ones are ``held`` back to calibrate."""
 
     def __init__(self, known: pd.DataFrame):
-        """``known`` has the features of labelled documents, ``good``, and which ones are ``held`` back to calibrate."""
-        self.views: list[View] = []
         self.good, self.held = known["good"].to_numpy(bool), known["held"].to_numpy(bool)
         self.rows = {v: [np.frombuffer(x, "<i4") for x in known[v]] for v in VIEWS}
-        if all((self.good[part] == label).any() for part in (self.held, ~self.held) for label in (True, False)):
-            self.learn({v: known[:0] for v in VIEWS})
+
+    def enough(self) -> bool:
+        return all((self.good[part] == label).any() for part in (self.held, ~self.held) for label in (True, False))
 
     def _part(self, view: str, mask: np.ndarray) -> list[np.ndarray]:
         return [x for x, m in zip(self.rows[view], mask) if m]
 
-    def learn(self, taught: dict[str, pd.DataFrame]) -> None:
+    def model(self, taught: dict[str, pd.DataFrame]) -> QualityModel:
         """Fit each view to the labelled documents and those that the other view has labelled for it."""
-        good, held = self.good, self.held
-        self.views = []
+        good, held, views = self.good, self.held, []
         for v in VIEWS:
             view = View(self._part(v, ~held) + [np.frombuffer(x, "<i4") for x in taught[v][v]],
                         np.concatenate([good[~held], taught[v]["good"].to_numpy(bool)]),
                         np.repeat([1.0, TAUGHT_WEIGHT], [(~held).sum(), len(taught[v])]))
             view.calibrate(self._part(v, held), good[held])
-            self.views.append(view)
-        both = np.column_stack([w.raw(self._part(v, held)) * w.scale + w.shift for w, v in zip(self.views, VIEWS)])
-        self.joined, self.shift = fitted(both, good[held])
+            views.append(view)
+        both = np.column_stack([w.raw(self._part(v, held)) * w.scale + w.shift for w, v in zip(views, VIEWS)])
+        return QualityModel(views, *fitted(both, good[held]))
+
+
+class QualityModel:
+    """Two calibrated views and how they are joined.  Without views every document is good."""
+
+    def __init__(self, views: list[View], joined: np.ndarray | None = None, shift: float = 0.0):
+        self.views, self.joined, self.shift = views, joined, shift
 
     def scores(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         """The chance that each row is good: by its words, by its metadata, and by both."""
@@ -217,10 +223,13 @@ def trained_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     mixed = F.xxhash64("doc_id")
     held = (F.pmod(mixed, F.lit(HELD_OUT)) == 0).alias("held")
     known = marks.where("good is not null").orderBy(mixed, "doc_id").limit(MOST_LABELLED).select("doc_id", "good", held)
-    model = QualityModel(learning_features(docs, known))
-    unknown = docs.join(marks.where("good is null"), "doc_id", "left_semi")
-    for turn in range(1, ROUNDS + 1 if model.views else 0):
-        scores = staged(scored(unknown, model), "round")
+    lessons = Lessons(learning_features(docs, known))
+    if not lessons.enough():
+        return QualityModel([])
+    model = lessons.model({v: pd.DataFrame({v: [], "good": []}) for v in VIEWS})
+    for turn in range(1, ROUNDS + 1):
+        # every text is scored where it is read; only scores are joined
+        scores = staged(scored(docs, model).join(marks.where("good is null").select("doc_id"), "doc_id", "left_semi"), "round")
         surest = []
         for learner, score, own in zip(VIEWS[::-1], ("text_score", "page_score"), ("page_score", "text_score")):
             for good, sure in ((True, F.col(score)), (False, 1 - F.col(score))):
@@ -228,7 +237,9 @@ def trained_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
                 surest.append(scores.where((sure >= SURE) & agrees).orderBy(sure.desc(), mixed, "doc_id").limit(TAUGHT * turn)
                               .select("doc_id", F.lit(learner).alias("learner"), F.lit(good).alias("good")))
         taught = learning_features(docs, reduce(DataFrame.unionByName, surest))
-        model.learn({v: taught[taught["learner"] == v] for v in VIEWS})
+        model = lessons.model({v: taught[taught["learner"] == v] for v in VIEWS})
+        del taught
+        give_back_memory()
     return model
 
 
