@@ -32,6 +32,7 @@ SLOTS = 1 << 20
 # A feature counts if its share of good and of bad documents differ by so many standard errors.
 LEAST_Z, LEAST_DOCUMENTS = 4.0, 3
 STEPS, RATE, SHRINK = 300, 0.5, 1e-4
+FIT_ROWS = 512
 
 SHORT_BYTES = 128
 CASED_WORDS = byte_table(WHITE_SPACE, lower=False)
@@ -95,13 +96,19 @@ class View:
         used = (np.abs(in_good / n_good - in_bad / n_bad) >= LEAST_Z * error) & (in_good + in_bad >= LEAST_DOCUMENTS)
         number = (np.cumsum(used) - 1).astype(np.int32)
         rows = [number[row[used[row]]] for row in rows]
-        of_row, slots = np.repeat(np.arange(len(rows), dtype=np.int32), [*map(len, rows)]), np.concatenate(rows)
+        blocks = []  # of rows, since each step makes several arrays of a block's size
+        for first in range(0, len(rows), FIT_ROWS):
+            part = rows[first:first + FIT_ROWS]
+            blocks.append((slice(first, first + len(part)), np.repeat(np.arange(len(part)), [*map(len, part)]), np.concatenate(part)))
         weights, self.bias = np.zeros(used.sum()), float(np.log(n_good / n_bad))
         squares, bias_square = np.full(len(weights), 1e-8), 1e-8
         for _ in range(STEPS):
-            sums = np.bincount(of_row, weights[slots], len(rows)) + self.bias
+            sums = np.concatenate([np.bincount(of_row, weights[slots], part.stop - part.start)
+                                   for part, of_row, slots in blocks]) + self.bias
             off = (1 / (1 + np.exp(-np.clip(sums, -30, 30))) - good) * weight
-            slope = np.bincount(slots, off[of_row], len(weights)) / len(rows) + SHRINK * weights
+            slope = SHRINK * weights
+            for part, of_row, slots in blocks:
+                slope += np.bincount(slots, off[part][of_row], len(weights)) / len(rows)
             squares += slope ** 2
             bias_square += off.mean() ** 2
             weights -= RATE * slope / np.sqrt(squares)
@@ -153,6 +160,7 @@ class Lessons:
                         np.repeat([1.0, TAUGHT_WEIGHT], [(~held).sum(), len(taught[v])]))
             view.calibrate(self._part(v, held), good[held])
             views.append(view)
+        give_back_memory()
         both = np.column_stack([w.raw(self._part(v, held)) * w.scale + w.shift for w, v in zip(views, VIEWS)])
         return QualityModel(views, *fitted(both, good[held]))
 
