@@ -91,7 +91,7 @@ class View:
         in_good, in_bad = np.zeros((2, SLOTS))
         for row, label, w in zip(rows, good.tolist(), weight.tolist()):
             np.add.at(in_good if label else in_bad, row, w)
-        share = (in_good + in_bad) / weight.sum()
+        share = np.minimum((in_good + in_bad) / weight.sum(), 1)
         error = np.sqrt(share * (1 - share) * (1 / n_good + 1 / n_bad)) + 1e-9
         used = (np.abs(in_good / n_good - in_bad / n_bad) >= LEAST_Z * error) & (in_good + in_bad >= LEAST_DOCUMENTS)
         number = (np.cumsum(used) - 1).astype(np.int32)
