@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from frostline.llm.tables import staged
 
 TURN = "<|im_start|>{role}\n{text}<|im_end|>\n"
+# Marks like those around a turn get a space inside where a role or text has them, so that no text can end its turn.
+MARK = r"<\|(?=[A-Za-z0-9_]+\|>)"
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -45,12 +47,14 @@ def chat_texts(turns: DataFrame) -> DataFrame:
     """conv_id, n_turns, n_copies, text: each maximal conversation as one text.
 
     ``turns`` has conv_id, turn, role, text.  Turns go by turn number, then role and text; a
-    null role is written as unknown and a null text as empty.
+    null role is written as unknown and a null text as empty.  A role is one line, and control marks
+    inside roles and texts are taken apart (``<|im_end|>`` becomes ``< |im_end|>``).
     """
     kept = maximal_conversations(turns)
     before, between, after = TURN.replace("{role}", "{text}").split("{text}")
-    line = F.concat(F.lit(before), F.coalesce("role", F.lit("unknown")), F.lit(between),
-                    F.coalesce("text", F.lit("")), F.lit(after))
+    plain = lambda value: F.regexp_replace(value, MARK, "< |")
+    line = F.concat(F.lit(before), F.regexp_replace(plain(F.coalesce("role", F.lit("unknown"))), r"[\r\n]+", " "),
+                    F.lit(between), plain(F.coalesce("text", F.lit(""))), F.lit(after))
     rows = turns.select("conv_id", "turn", "role", "text").distinct().join(kept, "conv_id")
     parts = F.sort_array(F.collect_list(F.struct("turn", "role", "text", line.alias("line"))))
     return (rows.groupBy("conv_id").agg(F.first("n_turns").alias("n_turns"), F.first("n_copies").alias("n_copies"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents, in_filter, key_filter, staged
+from frostline.llm.tables import documents, in_filter, key_filter, one_row_each, staged
 
 PREFIX_CHARS = 64
 
@@ -23,7 +23,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, keep_id, group_size for each document of ``docs`` (doc_id, text) that has an equal one.
 
     Texts are compared by ``plain_text``; null equals empty.  The smallest doc_id of a
-    group stays.  Documents without an equal one have no row.
+    group stays.  Documents without an equal one have no row.  Each doc_id has one row in ``docs``
+    (see ``one_row_each``).
     """
     text = docs.select("doc_id", plain_text().alias("plain"))
     size = F.length("plain").alias("size")
@@ -41,7 +42,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def exact_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for it, its group's size, and its text's SHA-256."""
-    docs = documents(spark, folder)
+    docs = one_row_each(documents(spark, folder).select("doc_id", "text"))
     groups = duplicate_groups(docs)
     rows = docs.select("doc_id", F.sha2(plain_text(), 256).alias("text_sha256")).join(groups, "doc_id", "left")
     keep_id = F.coalesce("keep_id", "doc_id")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents, in_batches, in_filter, key_filter, staged
+from frostline.llm.tables import documents, in_batches, in_filter, key_filter, one_row_each, staged
 from frostline.llm.words import byte_table, text_slices, translated
 
 MIN_DOCUMENTS = 10
@@ -112,7 +112,7 @@ def kept_line_bitmaps(docs: DataFrame, least: int = MIN_DOCUMENTS) -> DataFrame:
 
     ``docs`` has doc_id and text.  A line found in at least ``least`` documents is lost in all
     of them; blank lines never are.  Documents without a row keep all lines (null and empty
-    texts too).
+    texts too).  Each doc_id has one row in ``docs`` (see ``one_row_each``).
     """
 
     def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +164,7 @@ def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
                  pa.array([hashlib.sha256("\n".join(k).encode()).hexdigest() for k in kept], pa.string())],
                 ["doc_id", "n_lines", "n_dropped", "kept_sha256"])
 
-    docs = documents(spark, folder)
+    docs = one_row_each(documents(spark, folder).select("doc_id", "text"))
     bitmaps = staged(kept_line_bitmaps(docs), "bitmaps")
     return apply_bitmaps(docs, bitmaps).transform(
         in_batches, digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")

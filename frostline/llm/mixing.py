@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents, in_batches, running_totals, staged
+from frostline.llm.tables import documents, in_batches, one_row_each, running_totals, staged
 from frostline.llm.words import MIX, PLAIN_WORDS
 
 WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
@@ -26,7 +26,10 @@ SHARE = 1.5  # words of the mix for each word of the documents
 MOST_REPEATS = 2  # a source gives at most so many times its words
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
-MOST_SHARDS = 4096
+# Shards whose slots are drawn together: the driver draws for groups of shards, and a task for the shards of a group.
+GROUP_SHARDS = 4096
+# Tasks that write out the slots of the shards; beyond it a task has several shards, one after the other.
+MOST_TASKS = 1 << 14
 SEED = 20_240_917
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,10 +64,13 @@ def source_plan(sized: DataFrame, weights: tuple[float, ...], share: float, bloc
     return plan
 
 
-def shard_counts(n_slots: np.ndarray, seed: int) -> np.ndarray:
-    """Slots of each source (columns) in each shard (rows): multinomial draws that add up to ``n_slots``."""
+def shard_counts(n_slots: np.ndarray, shard_slots: int, seed: int | list[int]) -> np.ndarray:
+    """Slots of each source (columns) in each shard (rows): multinomial draws that add up to ``n_slots``.
+
+    No shard has more than ``shard_slots`` slots.
+    """
     rng, left = np.random.default_rng(seed), n_slots.astype(np.int64).copy()
-    n_shards = int(min(MOST_SHARDS, max(1, -(-left.sum() // SHARD_SLOTS))))
+    n_shards = int(max(1, -(-left.sum() // shard_slots)))
     counts = np.zeros((n_shards, len(left)), np.int64)
     for shard in range(n_shards):
         open_slots = left.sum() // (n_shards - shard)
@@ -96,13 +102,27 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 
 def mix_slots(spark: SparkSession, plan: pd.DataFrame, seed: int = SEED) -> DataFrame:
-    """shard, position, source_no, block_no of every slot of the mix; the sources of a shard are shuffled."""
-    counts = shard_counts(plan["n_slots"].to_numpy(), seed)
-    shard, at = np.nonzero(counts)
-    runs = pd.DataFrame({"shard": shard, "source_no": plan["source_no"].to_numpy()[at],
-                         "n_blocks": plan["n_blocks"].to_numpy()[at],
-                         "first": (np.cumsum(counts, axis=0) - counts)[shard, at], "n": counts[shard, at],
-                         "before": (np.cumsum(counts, axis=1) - counts)[shard, at], "shard_size": counts.sum(axis=1)[shard]})
+    """shard, position, source_no, block_no of every slot of the mix; the sources of a shard are shuffled.
+
+    Shards grow in number with the mix and not in size.
+    """
+    counts = shard_counts(plan["n_slots"].to_numpy(), SHARD_SLOTS * GROUP_SHARDS, seed)
+    group, at = np.nonzero(counts)
+    groups = pd.DataFrame({"shard_group": group, "source_no": plan["source_no"].to_numpy()[at],
+                           "n_blocks": plan["n_blocks"].to_numpy()[at],
+                           "first": (np.cumsum(counts, axis=0) - counts)[group, at], "n": counts[group, at]})
+
+    def shards(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("source_no")
+        number = int(rows["shard_group"].iloc[0])
+        counts = shard_counts(rows["n"].to_numpy(), SHARD_SLOTS, [seed, number])
+        shard, at = np.nonzero(counts)
+        return pd.DataFrame({
+            "shard": number * GROUP_SHARDS + shard, "source_no": rows["source_no"].to_numpy()[at],
+            "n_blocks": rows["n_blocks"].to_numpy()[at],
+            "first": rows["first"].to_numpy()[at] + (np.cumsum(counts, axis=0) - counts)[shard, at],
+            "n": counts[shard, at], "before": (np.cumsum(counts, axis=1) - counts)[shard, at],
+            "shard_size": counts.sum(axis=1)[shard]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +134,10 @@ def mix_slots(spark: SparkSession, plan: pd.DataFrame, seed: int = SEED) -> Data
                 [batch.column(0), pa.array(position), batch.column(1), pa.array(permuted(slot % n_blocks, n_blocks, key))],
                 ["shard", "position", "source_no", "block_no"])
 
+    n_tasks = min(MOST_TASKS, max(1, -(-int(plan["n_slots"].sum()) // SHARD_SLOTS)))
     kinds = "shard long, source_no long, n_blocks long, first long, n long, before long, shard_size long"
-    slots = spark.createDataFrame(runs.astype("int64"), kinds).repartition(len(counts), "shard").select(
+    runs = spark.createDataFrame(groups.astype("int64"), "shard_group long, source_no long, n_blocks long, first long, n long")
+    slots = runs.groupBy("shard_group").applyInPandas(shards, kinds).repartition(n_tasks, "shard").select(
         "*", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot")).select(
         "shard", "source_no", "n_blocks", "slot", (F.col("slot") - F.col("first") + F.col("before")).alias("in_shard"), "shard_size")
     return slots.transform(in_batches, run, "shard long, position long, source_no long, block_no long")
@@ -151,7 +173,8 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     * pieces: doc_id, block_no, first, n, times - the document's words from ``first`` on that
       lie in a block, and how many times the mix takes that block (only blocks that it takes).
 
-    Null is a source of its own and comes last.  Equal input gives an equal mix.
+    Null is a source of its own and comes last.  Equal input gives an equal mix.  Each doc_id has one row
+    in ``docs`` (see ``one_row_each``).
     """
     numbered, parts, slots = blocks_and_slots(docs, weights, share, block_words, seed)
     taken = slots.groupBy("source_no", "block_no").agg(F.count("*").alias("times"))
@@ -199,7 +222,7 @@ def mixed_shards(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the mix; every document with its words, its source's words and target, and its words in the mix."""
-    rows, mix = mixed_shards(documents(spark, folder))
+    rows, mix = mixed_shards(one_row_each(documents(spark, folder).select("doc_id", "source", "text")))
     taken = mix.select(F.inline("parts")).groupBy("doc_id").agg(F.sum("n").alias("taken"))
     return rows.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target",
                                                      F.coalesce("taken", F.lit(0)).alias("taken"), "source_no")
@@ -233,7 +256,9 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
 
     Line breaks, indents and blank lines stay as they are; a line break stands for words that the mix leaves
     out, and between repeats.  All other columns of ``docs`` stay; n_chars, if there is one, follows the new text.
+    Rows that repeat a doc_id count once.
     """
+    docs = one_row_each(docs)
     _, pieces = mix_documents(docs)
     parts = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "n", "times"))).alias("parts"))
 

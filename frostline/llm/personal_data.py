@@ -21,8 +21,17 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
-                  r"(?![A-Za-z0-9])")
+# Characters of a bank account number by its country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24,
+    "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TN": 24, "TR": 26, "UA": 29,
+    "VG": 24, "XK": 20,
+}
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -50,8 +59,26 @@ def luhn(digits: str) -> bool:
 
 def mod_97(iban: str) -> bool:
     """The checksum of bank account numbers: letters count as 10 to 35, the first four characters go last."""
-    plain = iban.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of their country's length, together or in groups of four, that pass their checksum."""
+    end = 0
+    for m in IBAN_START.finditer(text):
+        length = IBAN_LENGTHS.get(m[1])
+        if length is None or m.start() < end:
+            continue
+        for stop in (m.start() + length, m.start() + length + (length - 1) // 4):
+            number = text[m.start():stop]
+            groups = number.split(" ")
+            whole = len(groups) == 1 or all(len(g) == 4 for g in groups[:-1])
+            plain = "".join(groups)
+            if (whole and len(plain) == length and plain.isascii() and plain.isalnum() and plain.isupper()
+                    and not text[stop:stop + 1].isalnum() and mod_97(plain)):
+                end = stop
+                yield m.start(), stop
+                break
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -82,9 +109,8 @@ def proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 10 <= len(NOT_DIGITS.sub("", m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0]):
-            yield "iban", *m.span()
+    for start, end in ibans(text):
+        yield "iban", start, end
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", *m.span()
 
@@ -124,11 +150,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of personal data by kind for every document, its spans, and a hash of those of the four base kinds."""
+    """Counts of personal data by kind for every document, its spans with their scores, and a hash of those of the base kinds."""
     found = find_personal_data(documents(spark, folder))
     base = F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS))
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"), *map(count, KINDS[4:]))
+                        listed(F.col("spans")).alias("spans"), *map(count, KINDS[4:]), F.col("spans.score").alias("scores"))

@@ -73,6 +73,24 @@ def in_filter(rows: DataFrame, keys: list[Column], slots: DataFrame, how: str =
     return rows.join(F.broadcast(slots), same, how)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id; of rows that repeat one, that with the smallest text stays (null first).
+
+    Ids alone are shuffled to find the repeated ones.  Only where there are any do texts move, and
+    then little more than those of the repeated rows.
+    """
+    repeated = staged(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    # a row travels as one column, so that its names can't clash with those of the filter
+    rows = docs.select(F.struct("*").alias("row"))
+    slots = staged(key_filter(repeated, "doc_id"), "slots")
+    order = F.struct(F.col("row.text"), F.to_json("row"))
+    single = (in_filter(rows, [F.col("row.doc_id")], slots).groupBy(F.col("row.doc_id").alias("id"))
+              .agg(F.min_by("row", order).alias("row")).select("row"))
+    return in_filter(rows, [F.col("row.doc_id")], slots, "left_anti").unionByName(single).select("row.*")
+
+
 def running_totals(rows: DataFrame, group: list[str], order: str, value: str, total: str) -> DataFrame:
     """``rows`` with the sum of ``value`` over the rows of the group that come before in the order of ``order``.
 
