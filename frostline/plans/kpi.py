@@ -64,16 +64,18 @@ def _sum(col: str | Column) -> Column:
 
 
 def kpi_inventory(ic: DataFrame) -> DataFrame:
-    """Stock on hand per day, site and customer from STORAGE rows."""
-    facts = kpi_facts(ic, [STORAGE])
-    return facts.groupBy(*KEY).agg(
-        dec(_sum("units")).alias("current_units"),
-        dec(_sum("net_weight")).alias("current_net_weight"),
-        dec(_sum("gross_weight")).alias("current_gross_weight"),
-        dec(_sum("volume")).alias("current_volume"),
-        whole_number(F.sum(_pallets())).alias("current_pallets"),
-        dec(F.sum(nz("receipt_occupancy_count_calc") + nz("mixed_occupancy_count_calc"))).alias(
-            "current_pallet_occupancy"),
+    """Stock on hand per day, site and customer from STORAGE rows.
+
+    Rows are first summed per item and lot, so the two distinct counts see only those sums.
+    """
+    sums = ["units", "net_weight", "gross_weight", "volume"]
+    lots = kpi_facts(ic, [STORAGE]).groupBy(*KEY, "item_id", "whse_lot_number").agg(
+        *[_sum(c).alias(c) for c in sums], F.sum(_pallets()).alias("pallets"),
+        F.sum(nz("receipt_occupancy_count_calc") + nz("mixed_occupancy_count_calc")).alias("pallet_occupancy"))
+    return lots.groupBy(*KEY).agg(
+        *[dec(F.sum(c)).alias(f"current_{c}") for c in sums],
+        whole_number(F.sum("pallets")).alias("current_pallets"),
+        dec(F.sum("pallet_occupancy")).alias("current_pallet_occupancy"),
         F.count_distinct("item_id").alias("item_count"),
         F.count_distinct("whse_lot_number").alias("whse_lot_count"),
     )

@@ -4,8 +4,9 @@ Envelopes are the gzip JSON lines written by the XML ingest under
 ``<type>/yyyy/MM/dd``.  One job loads every document type: it reads the
 envelope folders of the look-back window with a declared schema (partition
 pruning keeps older folders unread), skips files already present in staging,
-appends the rest partitioned by type and folder day, and appends one ledger
-row per type.  Each staging row carries its source file, so the staging table
+appends the rest partitioned by load day, type and folder day, and appends one
+ledger row per type.  A load reads only its own part of staging to count its
+files, and only the window's folders to see what is there.  Each staging row carries its source file, so the staging table
 itself is the record of what was loaded: a rerun, or a run after a crash
 between the two writes, loads nothing twice.
 """
@@ -26,6 +27,9 @@ from frostline.sources.tables import Tables
 ENVELOPE_SCHEMA = ("facility_id string, source_system_code string, filename string, filename_chunk string, "
                    "process_status string, parsing_date string, xml_data string, file_type string, "
                    "yyyy string, MM string, dd string")
+STAGING_SCHEMA = ("source_file string, facility_id string, source_system_code string, filename string, "
+                  "filename_chunk string, process_status string, parsing_date string, xml_data string, load_id string, "
+                  "load_date date, file_type string, folder_day date")
 LEDGER_SCHEMA = ("load_date date, table_name string, exec_start timestamp_ntz, exec_end timestamp_ntz, "
                  "files_processed bigint")
 # Document types with a staging table.
@@ -48,35 +52,42 @@ def pending_envelopes(envelopes: DataFrame, staged: DataFrame | None, load_date=
 
     The window is [load_date - lookback_days, load_date]; ``lookback_days=None``
     takes every folder.  Files already loaded are removed with an anti join on
-    the source file.
+    the source file; a file's rows in staging carry the day of its folder, so the
+    window limits both sides.
     """
-    rows = envelopes
+    window = F.lit(True)
     if lookback_days is not None and load_date is not None:
         d = F.lit(load_date).cast("date")
-        rows = rows.where(F.col("folder_day").between(F.date_sub(d, lookback_days), d))
+        window = F.col("folder_day").between(F.date_sub(d, lookback_days), d)
+    rows = envelopes.where(window)
     if staged is not None:
-        rows = rows.join(staged.select("source_file").distinct(), "source_file", "left_anti")
+        rows = rows.join(staged.where(window).select("source_file").distinct(), "source_file", "left_anti")
     return rows
 
 
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """All staged rows; none where nothing was loaded yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], STAGING_SCHEMA)
+    return spark.read.schema(STAGING_SCHEMA).parquet(path)
+
+
 def load_staging(spark: SparkSession, silver_root: str, staging_root: str, ledger_root: str, load_date=None,
                  lookback_days: int | None = 1, clock=None) -> DataFrame:
     """Append pending envelopes to staging and one ledger row per type; returns the ledger."""
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     start = now()
-    staging_path = f"{staging_root}"
-    staged = spark.read.parquet(staging_path) if _exists(spark, staging_path) else None
-    rows = pending_envelopes(read_envelopes(spark, silver_root), staged, load_date, lookback_days)
+    load_day = load_date or start.date()
+    rows = pending_envelopes(read_envelopes(spark, silver_root), read_staging(spark, staging_root), load_day, lookback_days)
     load_id = uuid.uuid4().hex
-    rows = rows.drop("yyyy", "MM", "dd").withColumns({
-        "load_date": F.lit(load_date or start.date()).cast("date"), "load_id": F.lit(load_id)})
-    rows.write.mode("append").partitionBy("file_type", "folder_day").parquet(staging_path)
+    rows = rows.drop("yyyy", "MM", "dd").withColumns({"load_date": F.lit(load_day).cast("date"), "load_id": F.lit(load_id)})
+    rows.write.mode("append").partitionBy("load_date", "file_type", "folder_day").parquet(staging_root)
     end = now()
-    loaded = spark.read.parquet(staging_path).where(F.col("load_id") == load_id)
+    loaded = read_staging(spark, staging_root).where((F.col("load_date") == F.lit(load_day)) & (F.col("load_id") == load_id))
     counts = loaded.groupBy("file_type").agg(F.count_distinct("source_file").alias("files_processed"))
     types = spark.createDataFrame([(t,) for t in DOCUMENT_TYPES], "file_type string")
     ledger_rows = types.join(counts, "file_type", "left").fillna(0, ["files_processed"]).select(
-        F.lit(load_date or start.date()).cast("date").alias("load_date"),
+        F.lit(load_day).cast("date").alias("load_date"),
         F.concat(F.lit(TABLE_PREFIX), F.lower("file_type")).alias("table_name"),
         F.lit(start).cast("timestamp_ntz").alias("exec_start"), F.lit(end).cast("timestamp_ntz").alias("exec_end"),
         "files_processed")
@@ -112,7 +123,7 @@ def staging_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     _silver(spark, base_dir, f"{root}/silver")
     load_staging(spark, f"{root}/silver", f"{root}/staging", f"{root}/ledger", load_date=dt.date(2026, 12, 2),
                  lookback_days=None)
-    return spark.read.parquet(f"{root}/staging").drop("xml_data", "load_id")
+    return read_staging(spark, f"{root}/staging").drop("xml_data", "load_id")
 
 
 def load_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:

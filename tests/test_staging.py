@@ -38,6 +38,25 @@ def test_lookback_window_limits_folders(spark, sf_dir):
     assert pending.count() == envs.where(F.col("folder_day") >= day - dt.timedelta(days=1)).count()
 
 
+def test_a_load_reads_its_own_part_of_staging(spark, small_dir, capsys):
+    root = tempfile.mkdtemp(prefix="staging-parts-")
+    landing.write_silver(landing.parse_landing(spark.read.parquet(f"{small_dir}/landing_files.parquet")),
+                         f"{root}/silver")
+    envs = staging.read_envelopes(spark, f"{root}/silver")
+    day = envs.agg(F.max("folder_day")).first()[0]
+    in_window = envs.where(F.col("folder_day") >= day - dt.timedelta(days=1))
+    before = staging.load_staging(spark, f"{root}/silver", f"{root}/st", f"{root}/led", day - dt.timedelta(days=900))
+    assert before.agg(F.sum("files_processed")).first()[0] == 0 and staging.read_staging(spark, f"{root}/st").count() == 0
+    for _ in range(2):
+        staging.load_staging(spark, f"{root}/silver", f"{root}/st", f"{root}/led", day)
+    staged = staging.read_staging(spark, f"{root}/st")
+    assert staged.count() == in_window.count() > 0
+    capsys.readouterr()
+    staging.pending_envelopes(envs, staged, day, 1).explain("formatted")
+    filters = [x for x in capsys.readouterr().out.splitlines() if x.startswith("PartitionFilters")]
+    assert filters and all("folder_day" in x or "yyyy" in x for x in filters)
+
+
 def test_second_load_of_a_day_records_no_files(spark, small_dir):
     root = tempfile.mkdtemp(prefix="staging-twice-")
     landing.write_silver(landing.parse_landing(spark.read.parquet(f"{small_dir}/landing_files.parquet")),
