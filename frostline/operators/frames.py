@@ -1,99 +1,10 @@
-"""General DataFrame steps used by the pipelines: cleaning, typing, joins, aggregates, windows.
-
-Each is a plain function usable with ``DataFrame.transform`` and built only
-from Spark expressions, so it stays inside whole-stage code generation.
-"""
+"""Typing of text columns with rejects, and audit stamps."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
-
-
-# ----------------------------------------------------------------------------
-# Projection, renaming and filtering.
-
-
-def project(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
-    """Keep ``keep`` in that order (all columns when None), then drop ``drop``."""
-    out = df.select(*keep) if keep is not None else df
-    return out.drop(*drop)
-
-
-def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Add or replace columns from expressions (nulls propagate as in SQL)."""
-    return df.withColumns(exprs)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None, lower: bool = False) -> DataFrame:
-    """Rename by a mapping matched case-insensitively (unmapped names kept), or lower-case all names."""
-    lookup = {k.lower(): v for k, v in (mapping or {}).items()}
-    names = []
-    for c in df.columns:
-        new = lookup.get(c.lower(), c)
-        names.append(new.lower() if lower else new)
-    return df.toDF(*names)
-
-
-def drop_unnamed(df: DataFrame, marker: str = "Unnamed") -> DataFrame:
-    """Drop columns that came from header-less CSV columns (empty or auto-generated names)."""
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c.strip() and marker not in c])
-
-
-def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
-    return df.where(condition)
-
-
-def in_date_range(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
-    """Rows whose ``col`` lies in the inclusive [start, end] range."""
-    c = F.col(col)
-    if start is not None:
-        df = df.where(c >= F.lit(start).cast("date"))
-    if end is not None:
-        df = df.where(c <= F.lit(end).cast("date"))
-    return df
-
-
-# ----------------------------------------------------------------------------
-# Cleaning.
-
-def _nan_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols if c in floating})
-
-
-def drop_nulls(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null (NaN counts as null) in any of ``subset`` (all columns when None)."""
-    cols = subset or df.columns
-    return _nan_to_null(df, cols).na.drop(how="any", subset=cols)
-
-
-def fill_constant(df: DataFrame, value, subset: list[str] | None = None) -> DataFrame:
-    """Replace nulls with a constant; a text constant turns the filled columns into text first."""
-    cols = subset or df.columns
-    if isinstance(value, str):
-        df = df.withColumns({c: F.col(c).cast("string") for c in cols})
-    return df.na.fill(value, cols)
-
-
-def fill_mean(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
-    """Impute nulls (and NaN) with the column mean, overall or per ``by`` group.
-
-    The means are one small aggregate joined back (adaptive execution
-    broadcasts it once its measured size is small); nothing is collected.
-    """
-    clean = _nan_to_null(df, cols)
-    means = clean.groupBy(*(by or [])).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
-    if by:
-        joined = clean.join(means, by, "left")
-    else:
-        one = F.lit(1)
-        joined = clean.withColumn("_one", one).join(F.broadcast(means.withColumn("_one", one)), "_one").drop("_one")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in cols}).drop(
-        *[f"_mean_{c}" for c in cols])
+from pyspark.sql.types import StructType
 
 
 def conform_schema(df: DataFrame, schema: StructType | str, date_formats: dict[str, str] | None = None
@@ -126,24 +37,6 @@ def conform_schema(df: DataFrame, schema: StructType | str, date_formats: dict[s
     return rows, rejects
 
 
-def fix_decimal_commas(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Read '1,5' as 1.5 in the given text columns (a value like '1.234,5' becomes null)."""
-    return df.withColumns({c: F.regexp_replace(F.col(c).cast("string"), ",", ".").try_cast("double") for c in cols})
-
-
-def coerce_dates(df: DataFrame, col: str, formats: list[str], drop_bad: bool = False) -> DataFrame:
-    """Parse text dates trying each format in turn; values no format accepts become null (or drop)."""
-    parsed = F.coalesce(*[F.try_to_date(F.col(col), f) for f in formats])
-    out = df.withColumn(col, parsed)
-    return out.where(F.col(col).isNotNull()) if drop_bad else out
-
-
-def truncate_strings(df: DataFrame, limit: int, cols: list[str] | None = None) -> DataFrame:
-    """Cut text columns to ``limit`` characters (nulls stay null)."""
-    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.withColumns({c: F.substring(F.col(c), 1, limit) for c in (cols or text)})
-
-
 def stamp_audit(df: DataFrame, as_of, created: str = "au_created_date", updated: str = "au_updated_date"
                 ) -> DataFrame:
     """Stamp rows; where either stamp is missing both are set to ``as_of``."""
@@ -155,160 +48,3 @@ def stamp_audit(df: DataFrame, as_of, created: str = "au_created_date", updated:
     missing = F.col(created).isNull() | F.col(updated).isNull()
     return df.withColumns({created: F.when(missing, ts).otherwise(F.col(created)),
                            updated: F.when(missing, ts).otherwise(F.col(updated))})
-
-
-def flat_map_words(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
-    """One row per piece of ``col`` split at every ``sep`` (empty pieces kept)."""
-    return df.select(F.explode(F.split(F.col(col), _regex_literal(sep), -1)).alias("word"))
-
-
-def flat_map_chars(df: DataFrame, col: str) -> DataFrame:
-    """One row per character of ``col``."""
-    return df.select(F.explode(F.split(F.col(col), "(?!$)", -1)).alias("char")).where(F.col("char") != "")
-
-
-def flatten_filtered(df: DataFrame, col: str, keep) -> DataFrame:
-    """Elements of array column ``col`` that satisfy ``keep`` (a Column function), one per row."""
-    return df.select(F.explode(F.filter(F.col(col), keep)).alias("value"))
-
-
-def _regex_literal(text: str) -> str:
-    return "".join("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch for ch in text)
-
-
-# ----------------------------------------------------------------------------
-# Joins.
-
-JOIN_KINDS = {"inner": "inner", "left": "left", "right": "right", "full": "full", "semi": "left_semi",
-              "anti": "left_anti"}
-
-
-def join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Equi-join on column names (one shared key column) or on a condition (both key columns kept)."""
-    return left.join(right, on, JOIN_KINDS.get(how, how))
-
-
-def join_newer_than(left: DataFrame, right: DataFrame, keys: list[str], left_col: str, right_col: str,
-                    how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where ``left_col`` is strictly greater than ``right_col``."""
-    cond = None
-    for k in keys:
-        term = left[k] == right[k]
-        cond = term if cond is None else cond & term
-    return left.join(right, cond & (left[left_col] > right[right_col]), how)
-
-
-def with_group_max(df: DataFrame, keys: list[str], col: str, alias: str | None = None) -> DataFrame:
-    """Each row with the greatest ``col`` of its ``keys`` group (a decorrelated scalar subquery)."""
-    name = alias or f"max_{col}"
-    maxima = df.groupBy(*keys).agg(F.max(col).alias(name))
-    return df.join(maxima, keys, "left")
-
-
-# ----------------------------------------------------------------------------
-# Aggregates.
-
-def group_aggregate(df: DataFrame, keys: list[str], measures: dict[str, list[str]]) -> DataFrame:
-    """``measures`` maps a column to aggregate names (avg, sum, min, max, count)."""
-    fns = {"avg": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
-    aggs = [fns[a](c).alias(f"{a}_{c}") for c, names in measures.items() for a in names]
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
-def reduce_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key: the sorted list of values and their sum (the list is the result, so it is built)."""
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("values"), F.sum(value).alias("total"))
-
-
-def conditional_sums(df: DataFrame, keys: list[str], category: str, values: dict[str, str],
-                     measure: str) -> DataFrame:
-    """Pivot categories into columns of sums; a category without rows gives 0, never null."""
-    return df.groupBy(*keys).agg(*[
-        F.sum(F.when(F.col(category) == v, F.coalesce(F.col(measure), F.lit(0))).otherwise(0)).alias(name)
-        for name, v in values.items()])
-
-
-def conditional_distinct(df: DataFrame, keys: list[str], category: str, targets: dict[str, tuple[str, str]]
-                         ) -> DataFrame:
-    """Exact distinct counts of a column per category, e.g. {"orders": ("ORDER", "hdr_internal_id")}."""
-    return df.groupBy(*keys).agg(*[
-        F.count_distinct(F.when(F.col(category) == v, F.col(c))).alias(name) for name, (v, c) in targets.items()])
-
-
-def partial_rollup(df: DataFrame, keys: list[str], rolled: str, aggs: list[Column]) -> DataFrame:
-    """Rows per ``keys + [rolled]`` plus one total per ``keys`` (no grand total), flagged ``is_total``."""
-    return (df.groupingSets([[*keys, rolled], keys], *keys, rolled).agg(
-        *aggs, F.grouping(rolled).cast("boolean").alias("is_total")))
-
-
-def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def group_having(df: DataFrame, keys: list[str], col: str, min_distinct: int = 2) -> DataFrame:
-    """Groups with at least ``min_distinct`` distinct non-null values of ``col``."""
-    return (df.groupBy(*keys).agg(F.count_distinct(col).alias("n_distinct"))
-            .where(F.col("n_distinct") >= min_distinct))
-
-
-def profile_table(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """count, mean, stddev, min, max and non-null count of numeric columns in one pass (one row per column)."""
-    numeric = cols or [f.name for f in df.schema.fields
-                       if f.dataType.simpleString() in ("int", "bigint", "double", "float", "smallint")
-                       or f.dataType.simpleString().startswith("decimal")]
-    stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[
-        x for c in numeric for x in (
-            F.count(c).alias(f"{c}__n"), F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
-            F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__std"), F.min(F.col(c).cast("double")).alias(
-                f"{c}__min"), F.max(F.col(c).cast("double")).alias(f"{c}__max"))])
-    return stats.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col("_rows").alias("rows"), F.col(f"{c}__n").alias("non_null"),
-                 F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("stddev"),
-                 F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max")) for c in numeric])).alias("s")
-    ).select("s.*")
-
-
-# ----------------------------------------------------------------------------
-# Windows, ordering and set operations.
-
-def window_ranks(df: DataFrame, partition: list[str], order: list[Column], tie_breaker: list[Column]) -> DataFrame:
-    """Rank with gaps, dense rank and row position (ties broken by ``tie_breaker``) per partition."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    pos = Window.partitionBy(*partition).orderBy(*order, *tie_breaker)
-    return df.select("*", F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense_rnk"),
-                     F.row_number().over(pos).alias("pos"))
-
-
-def window_avg(df: DataFrame, partition: list[str], col: str, alias: str, null_as_zero: bool = True) -> DataFrame:
-    """Whole-partition average beside every row."""
-    value = F.coalesce(F.col(col), F.lit(0)) if null_as_zero else F.col(col)
-    return df.withColumn(alias, F.avg(value).over(Window.partitionBy(*partition)))
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], keep_ties: bool = False) -> DataFrame:
-    """The first row per key by ``order`` (``keep_ties`` keeps every row tied for first)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    fn = F.rank() if keep_ties else F.row_number()
-    return df.withColumn("_rn", fn.over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def sort_rows(df: DataFrame, order: list[Column]) -> DataFrame:
-    return df.orderBy(*order)
-
-
-def head_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
-    """First ``n`` rows by ``order`` (a top-n, kept per task before the final merge)."""
-    return df.orderBy(*order).limit(n)
-
-
-def tail_rows(df: DataFrame, n: int, order: list[str]) -> DataFrame:
-    """Last ``n`` rows in ascending ``order`` of the named columns, returned in that order."""
-    return df.orderBy(*[F.col(c).desc() for c in order]).limit(n).orderBy(*order)
-
-
-def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Bag union aligned by column name; a column a frame lacks is null there."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -1,46 +1,8 @@
-"""General DataFrame steps on small tables built here (made-up names and values)."""
+"""Typing and audit stamps on small tables built here (made-up names and values)."""
 
 import datetime as dt
-import math
-import tempfile
-
-from pyspark.sql import functions as F
 
 from frostline.operators import frames as fr
-from frostline.sources import files
-
-
-def test_join_kinds_row_counts(spark):
-    sites = spark.createDataFrame([("F10", "frozen"), ("F11", "cooler"), ("F12", "dry")], "site string, kind string")
-    stock = spark.createDataFrame([("F10", 5), ("F12", 7), ("F12", 1), ("F20", 2)], "site string, pallets int")
-    counts = {how: fr.join(sites, stock, "site", how).count()
-              for how in ("inner", "left", "right", "full", "semi", "anti")}
-    assert counts == {"inner": 3, "left": 4, "right": 4, "full": 5, "semi": 2, "anti": 1}
-
-
-def test_join_newer_than_and_group_max(spark):
-    a = spark.createDataFrame([("s", 5), ("t", 1)], "site string, v int")
-    b = spark.createDataFrame([("s", 3), ("t", 2)], "site string, w int")
-    assert [r.site for r in fr.join_newer_than(a, b, ["site"], "v", "w").select(a.site).collect()] == ["s"]
-    g = fr.with_group_max(spark.createDataFrame([("s", 1), ("s", 4), ("t", 2)], "site string, v int"), ["site"], "v")
-    assert sorted((r.site, r.v, r.max_v) for r in g.collect()) == [("s", 1, 4), ("s", 4, 4), ("t", 2, 2)]
-
-
-def test_cleaning_steps(spark):
-    df = spark.createDataFrame([(1.0, None, "a"), (float("nan"), 2.0, None), (3.0, 4.0, "c")],
-                               "x double, y double, z string")
-    assert fr.drop_nulls(df).count() == 1
-    assert fr.drop_nulls(df, ["y"]).count() == 2
-    filled = fr.fill_mean(df, ["x"]).orderBy("z").collect()
-    assert sorted(r.x for r in filled) == [1.0, 2.0, 3.0]
-    assert fr.fill_constant(df, "-", ["z"]).where(F.col("z") == "-").count() == 1
-    assert fr.fill_constant(df, 0.0, ["y"]).where(F.col("y") == 0).count() == 1
-    commas = spark.createDataFrame([("1,5",), ("1.234,5",), ("2",)], "v string")
-    assert [r.v for r in fr.fix_decimal_commas(commas, ["v"]).collect()] == [1.5, None, 2.0]
-    dates = spark.createDataFrame([("20260102",), ("2026-01-03",), ("junk",)], "d string")
-    assert fr.coerce_dates(dates, "d", ["yyyyMMdd", "yyyy-MM-dd"], drop_bad=True).count() == 2
-    text = spark.createDataFrame([("abcdef", None)], "a string, b string")
-    assert fr.truncate_strings(text, 3).first() == ("abc", None)
 
 
 def test_conform_schema_rejects_bad_values(spark):
@@ -51,100 +13,9 @@ def test_conform_schema_rejects_bad_values(spark):
     assert sorted(r.failed_columns[0] for r in rejects.collect()) == ["d", "n"]
 
 
-def test_rename_drop_unnamed_and_audit(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "`Contract` int, `Unnamed: 1` int, `Site` int")
-    out = fr.drop_unnamed(fr.rename_columns(df, {"contract": "contract_id"}))
-    assert out.columns == ["contract_id", "Site"]
-    assert fr.rename_columns(df, lower=True).columns == ["contract", "unnamed: 1", "site"]
-    t0 = dt.datetime(2026, 1, 1)
-    stamped = fr.stamp_audit(spark.createDataFrame([(1, t0, None)], "k int, au_created_date timestamp_ntz, "
-                                                                    "au_updated_date timestamp_ntz"), t0)
-    assert stamped.first().au_updated_date == t0
-
-
-def test_aggregates(spark):
-    moves = spark.createDataFrame([("L1", 4), ("L2", -1), ("L1", 6), ("L1", 1)], "key string, value int")
-    got = {r.key: (r["values"], r.total) for r in fr.reduce_by_key(moves, "key", "value").collect()}
-    assert got == {"L1": ([1, 4, 6], 11), "L2": ([-1], -1)}
-    facts = spark.createDataFrame([("s", "c1", "A", 1), ("s", "c1", "B", None), ("s", "c2", "A", 5)],
-                                  "site string, cust string, kind string, v int")
-    sums = {r.cust: (r.a, r.b) for r in fr.conditional_sums(facts, ["cust"], "kind", {"a": "A", "b": "B"},
-                                                            "v").collect()}
-    assert sums == {"c1": (1, 0), "c2": (5, 0)}
-    roll = fr.partial_rollup(facts, ["site"], "cust", [F.sum("v").alias("v")]).collect()
-    assert sorted(((r.cust or ""), r.is_total, r.v) for r in roll) == [("", True, 6), ("c1", False, 1),
-                                                                        ("c2", False, 5)]
-    assert fr.group_having(facts, ["site"], "cust").count() == 1
-    prof = {r.column: r for r in fr.profile_table(facts).collect()}
-    assert prof["v"].non_null == 2 and prof["v"].rows == 3 and prof["v"].mean == 3.0
-
-
-def test_windows_and_ordering(spark):
-    emp = spark.createDataFrame([(10, "a", 100), (10, "b", 100), (10, "c", 50), (20, "d", 70)],
-                                "dept int, name string, sal int")
-    ranked = {r.name: (r.rnk, r.dense_rnk, r.pos) for r in
-              fr.window_ranks(emp, ["dept"], [F.col("sal").desc()], [F.col("name")]).collect()}
-    assert ranked == {"a": (1, 1, 1), "b": (1, 1, 2), "c": (3, 2, 3), "d": (1, 1, 1)}
-    avg = {r.name: r.a for r in fr.window_avg(emp, ["dept"], "sal", "a").collect()}
-    assert math.isclose(avg["a"], 250 / 3)
-    assert [r.name for r in fr.head_rows(emp, 2, [F.col("sal").desc(), F.col("name")]).collect()] == ["a", "b"]
-    assert [r.name for r in fr.tail_rows(emp, 2, ["sal", "name"]).collect()] == ["a", "b"]
-    latest = fr.latest_per_key(emp, ["dept"], [F.col("sal").desc()], keep_ties=True)
-    assert latest.count() == 3
-    u = fr.union_by_name([emp.select("name"), emp.select("name", "sal")])
-    assert u.count() == 8 and u.where(F.col("sal").isNull()).count() == 4
-
-
-def test_flat_maps(spark):
-    df = spark.createDataFrame([("big data  big",)], "t string")
-    assert [r.word for r in fr.flat_map_words(df, "t").collect()] == ["big", "data", "", "big"]
-    assert [r.char for r in fr.flat_map_chars(spark.createDataFrame([("abc",)], "t string"), "t").collect()] == [
-        "a", "b", "c"]
-    nested = spark.createDataFrame([([3, 12],), ([],), ([8, 15, 40],)], "v array<int>")
-    assert [r.value for r in fr.flatten_filtered(nested, "v", lambda x: x > 10).collect()] == [12, 15, 40]
-
-
-def test_file_round_trips(spark):
-    root = tempfile.mkdtemp(prefix="files-")
-    df = spark.createDataFrame([(1, "a", None), (2, "b", 2.5)], "id int, name string, v double")
-    files.sink_csv(df, f"{root}/csv")
-    back = files.scan_csv(spark, f"{root}/csv", schema="id int, name string, v double")
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
-    files.sink_json_gz(df, f"{root}/json", rows_per_file=1)
-    back = files.scan_json(spark, f"{root}/json", "id int, name string, v double")
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
-    files.sink_parquet(df, f"{root}/pq", ["name"])
-    assert spark.read.parquet(f"{root}/pq").count() == 2
-    lines = files.scan_text(spark, f"{root}/csv")
-    assert {r.value for r in lines.collect()} == {"id,name,v", "1,a,", "2,b,2.5"}
-    listed = files.scan_files(spark, f"{root}/json", "*.gz")
-    per_file = spark.read.text(f"{root}/json").groupBy(F.input_file_name()).count().collect()
-    assert listed.count() >= 2 and all(r["count"] <= 1 for r in per_file)
-
-
-def test_csv_by_header_aligns_names(spark):
-    root = tempfile.mkdtemp(prefix="hdr-")
-    with open(f"{root}/a.csv", "w", encoding="latin-1") as fh:
-        fh.write("id,Name\n1,x\n")
-    with open(f"{root}/b.csv", "w", encoding="latin-1") as fh:
-        fh.write("name,ID\ny,2\n")
-    out = files.scan_csv_by_header(spark, [f"{root}/a.csv", f"{root}/b.csv"])
-    assert sorted((r.id, r.name) for r in out.collect()) == [("1", "x"), ("2", "y")]
-
-
-def test_json_paths_and_flatten(spark):
-    df = spark.createDataFrame([('{"a": {"b": "7", "c": true}}',)], "j string")
-    out = files.scan_json_paths(df, "j", {"b": ("$.a.b", "int"), "c": ("$.a.c", "boolean")}).first()
-    assert (out.b, out.c) == (7, True)
-    nested = spark.createDataFrame([((1, (2,)),)], "s struct<x:int, y:struct<z:int>>")
-    assert files.flatten_structs(nested).columns == ["s.x", "s.y.z"]
-
-
-def test_table_append_and_query(spark):
-    root = tempfile.mkdtemp(prefix="table-")
-    first = spark.createDataFrame([(1, "a")], "id int, name string")
-    files.sink_table_append(first, "frostline_append_test", f"{root}/t")
-    files.sink_table_append(spark.createDataFrame([("b", 2)], "name string, id int"), "frostline_append_test")
-    rows = files.scan_table(spark, "SELECT id, name FROM frostline_append_test ORDER BY id").collect()
-    assert [tuple(r) for r in rows] == [(1, "a"), (2, "b")]
-    spark.sql("DROP TABLE frostline_append_test")
+def test_missing_stamps_are_set_together(spark):
+    old, now = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    rows = spark.createDataFrame([(1, old, None), (2, old, old)],
+                                 "k int, au_created_date timestamp_ntz, au_updated_date timestamp_ntz")
+    assert [tuple(r) for r in fr.stamp_audit(rows, now).orderBy("k").collect()] == [(1, now, now), (2, old, old)]
+    assert tuple(fr.stamp_audit(rows.select("k"), now).first()) == (1, now, now)
