@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.tables import documents, in_batches
+from frostline.llm.tables import documents, in_batches, one_row_each
 from frostline.llm.words import LETTER_WORDS, split_words, text_slices
 
 WINDOW_WORDS = 13
@@ -134,7 +134,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS)
 
     ``items`` has item_id and text.  ``hits`` are the runs of words that lie inside an occurrence of
     a window of ``size`` words of an item (first, end; an item of fewer words is one window), ``items``
-    the item_ids with an occurrence, as strings in order.  Null and empty texts have no words.
+    the item_ids with an occurrence, as strings in order.  Null and empty texts have no words.  Each
+    doc_id has one row in ``docs`` (see ``one_row_each``).
     """
     sized = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     blocks: list[list[tuple[str, str]]] = [[]]
@@ -181,7 +182,8 @@ def with_hit_counts(found: DataFrame) -> DataFrame:
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, those that benchmark passages cover, and the items they come from."""
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    found = with_hit_counts(benchmark_hits(documents(spark, folder), items))
+    docs = one_row_each(documents(spark, folder).select("doc_id", "text"))
+    found = with_hit_counts(benchmark_hits(docs, items))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         contaminated().alias("contaminated"))

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.llm import exact_dedup, line_dedup, mixing, personal_data
+from frostline.llm import contamination, exact_dedup, line_dedup, mixing, personal_data
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -59,6 +59,33 @@ def test_common_lines(spark, corpus):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40])
+def test_benchmark_passages(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)  # the items in one block or in several
+    rng = random.Random(3)
+    text = lambda most: "".join(rng.choice(["a", "B", "é"]) + rng.choice([" ", "-", "\n"]) for _ in range(rng.randrange(most)))
+    items = {f"q{i}": text(17) for i in range(7)} | {"short": "b, É? a A a", "none": " .", "null": None}
+    texts = {i: text(60) + (items["q3"] if i % 3 else "") + text(60) for i in range(60)} | {60: None, 61: ""}
+    rows = [*texts.items(), (4, texts[4]), (61, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(list(items.items()), "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in t or ""))
+    want = []
+    for i, words in ((i, split(t)) for i, t in texts.items()):
+        hit, found = set(), set()
+        for item, passage in ((k, split(t)) for k, t in items.items()):
+            n = min(13, len(passage))
+            windows = [passage[k:k + n] for k in range(len(passage) - n + 1)] if n else []
+            for at in range(len(words) - n + 1):
+                if words[at:at + n] in windows:
+                    hit |= set(range(at, at + n))
+                    found.add(item)
+        want.append((i, len(words), len(hit), len(found), sha(",".join(sorted(found))), bool(hit) and 20 * len(hit) >= len(words)))
+    got = contamination.contamination_job(spark, str(tmp_path)).select(
+        "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+    assert any(w[5] for w in want) and sorted(map(tuple, got.collect())) == want
+
+
 def test_mix(spark, corpus, monkeypatch):
     folder, texts = corpus
     monkeypatch.setattr(mixing, "SHARD_SLOTS", 3)  # many shards, in several groups
