@@ -109,3 +109,14 @@ def test_stock_counts_items_and_lots_once(table):
     ic = table("inventory_consolidated", *[fact("STORAGE", item_id=i, whse_lot_number=lot, units="1.5", receipt_pallet_count_calc="0.25")
                                            for i, lot in [("A", "1"), ("A", "2"), ("B", "2"), (None, "2"), ("B", None), ("B", None)]])
     assert rows(kpi.kpi_inventory(ic), "item_count", "whse_lot_count", "current_units", "current_pallets") == [(2, 2, Decimal(9), 2)]
+
+
+def test_stock_values_are_counted_in_even_parts_without_measures(table):
+    # made-up rows; partitions that adaptive execution joins by compressed size would fill a task's memory
+    stock = kpi.kpi_inventory(table("inventory_consolidated", *[
+        fact("STORAGE", item_id=f"I{i}", whse_lot_number=f"L{i}", units=1) for i in range(50)]))
+    assert rows(stock, "item_count", "whse_lot_count", "current_units") == [(50, 50, Decimal(50))]
+    plan = stock._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    summed = [line for line in plan.splitlines() if "Aggregate(" in line and "sum(" in line]
+    assert summed and not any("item_id" in line.split("functions=")[0] for line in summed)
