@@ -33,6 +33,7 @@ SLOTS = 1 << 20
 LEAST_Z, LEAST_DOCUMENTS = 4.0, 3
 STEPS, RATE, SHRINK = 300, 0.5, 1e-4
 FIT_ROWS = 512
+TICKS = 1 << 20  # entries of the table of texts and features that is filled at once
 
 SHORT_BYTES = 128
 CASED_WORDS = byte_table(WHITE_SPACE, lower=False)
@@ -44,9 +45,11 @@ BYTE_KINDS = {"capitals": range(65, 91), "symbols": [*range(33, 48), *range(58,
 
 def _slots(values: pa.Array, kind: str) -> np.ndarray:
     """A feature slot for each string; equal strings of different kinds have different slots."""
-    key = f"{kind:0<16}"[:16]
-    hashes = pd.util.hash_array(np.asarray(values.to_pandas(), dtype=object), hash_key=key, categorize=False)
-    return (hashes % np.uint64(SLOTS)).astype(np.int64) if len(values) else np.empty(0, np.int64)
+    if not len(values):
+        return np.empty(0, np.int64)
+    key, coded = f"{kind:0<16}"[:16], values.dictionary_encode()
+    hashes = pd.util.hash_array(np.asarray(coded.dictionary.to_pandas(), dtype=object), hash_key=key, categorize=False)
+    return (hashes % np.uint64(SLOTS)).astype(np.int64)[coded.indices.to_numpy()]
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,6 +168,29 @@ class Lessons:
         return QualityModel(views, *fitted(both, good[held]))
 
 
+def present_sums(weights: np.ndarray, codes: np.ndarray, starts: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The weights of all features that a text has, summed for each text; see ``text_features``.
+
+    Texts tick their features off in a table with a column for each weight that isn't 0 and one for all others.
+    """
+    used = np.flatnonzero(weights)
+    width, values = len(used) + 1, np.append(weights[used], 0)
+    column = np.full(len(weights), len(used))
+    column[used] = np.arange(len(used))
+    columns, sums = column[slots], np.zeros(len(starts) - 1)
+    step = max(TICKS // width, 1)
+    for first in range(0, len(sums), step):
+        ends = starts[first:first + step + 1]
+        n, part = len(ends) - 1, codes[ends[0]:ends[-1]]
+        row = np.repeat(np.arange(n) * width, np.diff(ends))
+        ticked = np.zeros(n * width, bool)
+        for of_word in columns.T:
+            ticked[row + of_word[part]] = True
+        seen = np.flatnonzero(ticked)
+        sums[first:first + n] = np.bincount(seen // width, values[seen % width], n)
+    return sums
+
+
 class QualityModel:
     """Two calibrated views and how they are joined.  Without views every document is good."""
 
@@ -177,10 +203,7 @@ class QualityModel:
             return [np.ones(len(batch))] * 3
         words, page = self.views
         codes, starts, slots = text_features(batch.column("text"))
-        at = np.flatnonzero((words.weights[slots] != 0).any(axis=1)[codes]) if len(codes) else np.empty(0, np.int64)
-        of_row = np.searchsorted(starts, at, "right") - 1
-        seen = np.unique(of_row[:, None] * SLOTS + slots[codes[at]])
-        raw = [np.bincount(seen // SLOTS, words.weights[seen % SLOTS], len(batch)) + words.bias,
+        raw = [present_sums(words.weights, codes, starts, slots) + words.bias,
                page.weights[metadata_features(batch, codes, starts)].sum(axis=1) + page.bias]
         sure = np.column_stack([r * v.scale + v.shift for r, v in zip(raw, self.views)])
         return [1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (sure[:, 0], sure[:, 1], sure @ self.joined + self.shift)]
